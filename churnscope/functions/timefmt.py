@@ -22,7 +22,7 @@ DATE_PREFIX = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}"
 # A trailing numeric zone offset such as -05:00, +0000.
 OFFSET_SUFFIX = r"([+-])(\d{2}):?(\d{2})$"
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+EPOCH_TEXT = "1970-01-01 00:00:00"
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -113,5 +113,5 @@ def hours_floored(start: Column | str, end: Column | str) -> Column:
 
 def time_bucket(ts: Column | str, seconds: int) -> Column:
     """Index of the fixed-width time bucket holding ``ts`` (buckets start at the epoch)."""
-    micros = F.timestamp_diff("MICROSECOND", EPOCH, _col(ts))
+    micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH_TEXT).cast("timestamp_ntz"), _col(ts))
     return F.floor(micros / F.lit(seconds * 1_000_000)).cast("bigint")
