@@ -1,6 +1,6 @@
 """Bronze tables: one typed table per event type.
 
-Each takes parsed events (``sources.events.parse_events``) and keeps every
+Each takes parsed events (``sources.events.parse_lines`` rows without a problem) and keeps every
 event of its exact, case-sensitive type, repeats included. Times are wall
 times: the clock as written, zone ignored.
 """
@@ -39,7 +39,7 @@ def plan_change(parsed: DataFrame) -> DataFrame:
     When ``details`` is absent, JSON null or not an object, the three
     flattened columns are NULL.
     """
-    d = plan_details("raw")
+    d = plan_details()
     return of_type(parsed, PLAN_CHANGE).select(
         F.col("wall").alias("date"), "account", "level",
         wall_time(d["change_date"]).alias("details_change_date"),

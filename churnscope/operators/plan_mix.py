@@ -69,7 +69,7 @@ def plan_signup_share(parsed: DataFrame) -> DataFrame:
 
 def plan_change_mean_days(parsed: DataFrame) -> DataFrame:
     """Mean floored days from signup to change per 'from-X-to-Y' (UTC readings)."""
-    d = plan_details("raw")
+    d = plan_details()
     changes = (parsed.where(F.col("log_type") == "PLAN_CHANGE")
                .select("account",
                        F.concat(F.lit("from-"), d["from"], F.lit("-to-"), d["to"]).alias("change_type"),

@@ -8,11 +8,13 @@ as a table and computes every result from that table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnscope.operators import bronze, churn, geography, plan_mix, profiling
 from churnscope.plans import inputs
-from churnscope.plans.tables import TableStore
-from churnscope.sources.events import parse_events
+from churnscope.plans.tables import TableStore, spread
+from churnscope.sources.events import parse_lines
+from churnscope.sources.lines import LINE_COLUMNS
 
 EXPLORATION_RESULTS = ("log_types", "file_profile", "complete_columns_by_type", "monthly_churn_dense",
                        "plan_signup_share", "plan_change_mean_days", "province_signups",
@@ -57,9 +59,9 @@ def province_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return geography.province_active_accounts(parsed, churn.retained_logins(churn.login_churn_flags(parsed)))
 
 
-def exploration_results(events: DataFrame) -> dict[str, DataFrame]:
-    """Every exploration result over one events frame (source_file, line_no, raw)."""
-    parsed = parse_events(events)
+def exploration_results(parsed: DataFrame) -> dict[str, DataFrame]:
+    """Every exploration result over parsed events that keep their raw text."""
+    events = parsed.select(*LINE_COLUMNS)
     flags = churn.login_churn_flags(parsed)
     return {
         "log_types": profiling.log_types(parsed),
@@ -74,9 +76,14 @@ def exploration_results(events: DataFrame) -> dict[str, DataFrame]:
 
 
 def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile the log and run the exploration analyses, saving each result as a table."""
+    """Profile the log and run the exploration analyses, saving each result as a table.
+
+    The lines are read and parsed once into a stored events table; every
+    result is computed from that table.
+    """
     store = TableStore.fresh(spark, "exploration")
-    events = store.replace("events", inputs.events(spark, folder))
-    for name, df in exploration_results(events).items():
+    every = store.replace("events", parse_lines(spread(spark, inputs.lines(spark, folder))))
+    parsed = every.where(F.col("problem").isNull())
+    for name, df in exploration_results(parsed).items():
         store.replace(name, df)
     return store.row_counts(EXPLORATION_RESULTS, label="result")

@@ -1,11 +1,18 @@
-"""Shared inputs of the jobs: lines, events and bronze tables of a landed log."""
+"""Shared inputs of the jobs: lines, events and bronze tables of a landed log.
+
+``parsed`` parses every line once and stages the typed result as Parquet, so
+that a job using the events in several branches (windows, joins, scalar
+subqueries) reads columns instead of parsing JSON again in each.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnscope.operators import bronze
-from churnscope.sources.events import ingest, parse_events
+from churnscope.plans.tables import spread, stage_to_folder
+from churnscope.sources.events import ingest, parse_lines
 from churnscope.sources.lines import read_file_listing, read_line_tables
 
 
@@ -21,8 +28,17 @@ def events(spark: SparkSession, folder: str) -> DataFrame:
     return ingest(lines(spark, folder))
 
 
+def parsed_lines(spark: SparkSession, folder: str, keep_raw: bool = False) -> DataFrame:
+    """Every line parsed once and staged: problem, fields as text, wall and UTC times."""
+    parsed = parse_lines(spread(spark, lines(spark, folder)))
+    if not keep_raw:
+        parsed = parsed.drop("raw")
+    return stage_to_folder(spark, parsed, "events")
+
+
 def parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_events(events(spark, folder))
+    """The staged events (lines holding one JSON object) with typed fields."""
+    return parsed_lines(spark, folder).where(F.col("problem").isNull())
 
 
 def signup(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnscope.session import shared_folder
+from churnscope.session import new_work_location, shared_folder
 
 STAGING_SUFFIX = "__staging"
 BACKUP_SUFFIX = "__backup"
@@ -98,3 +98,32 @@ class TableStore:
             row = self.read(name).groupBy().count().selectExpr(f"'{name}' AS {label}", "count AS row_count")
             out = row if out is None else out.unionByName(row)
         return out
+
+
+def stage_to_folder(spark: SparkSession, df: DataFrame, purpose: str,
+                    partition_by: Iterable[str] = ()) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared folder and read it back.
+
+    Used to cut lineage and to compute an expensive step (such as parsing
+    JSON) once for a job whose plan uses it in several branches; the shared
+    folder survives the loss of any executor.
+    """
+    path = new_work_location(spark, purpose)
+    writer = df.write.mode("errorifexists")
+    cols = list(partition_by)
+    if cols:
+        writer = writer.partitionBy(*cols)
+    writer.parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a frame over all cores when it arrives in fewer partitions.
+
+    Landed logs normally come as many files; a log catalogued as a few large
+    single-row-group files would otherwise parse its JSON on a few cores.
+    """
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

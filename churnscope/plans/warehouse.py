@@ -13,11 +13,13 @@ were. The dashboard reports then read the published tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnscope.operators import bronze, churn, geography, plan_mix, quality
 from churnscope.plans import inputs
-from churnscope.plans.tables import TableStore
-from churnscope.sources.events import ingest, parse_events, quarantine
+from churnscope.plans.tables import TableStore, spread
+from churnscope.sources.events import NOT_JSON, ingest, parse_lines, quarantine
+from churnscope.sources.lines import LINE_COLUMNS
 
 WAREHOUSE_TABLES = ("logs", "signup", "login", "plan_change", "churn_event", "user_location",
                     "province_by_year")
@@ -27,17 +29,23 @@ QUARANTINE_TABLE = "quarantine"
 
 
 def build_warehouse(store: TableStore, lines: DataFrame, gap_days: int = churn.DEFAULT_GAP_DAYS) -> None:
-    """Stage all warehouse tables from ``lines``, then publish them together."""
-    store.stage(QUARANTINE_TABLE, quarantine(lines))
-    logs = store.stage("logs", ingest(lines))
-    parsed = parse_events(logs)
-    signup = store.stage("signup", bronze.signup(parsed))
-    login = store.stage("login", bronze.login(parsed))
-    store.stage("plan_change", bronze.plan_change(parsed))
+    """Stage all warehouse tables from ``lines``, then publish them together.
+
+    Lines are parsed once into a staged events table; the raw, bronze, silver
+    and gold tables are all built from staged tables.
+    """
+    every = store.stage("events", parse_lines(spread(store.spark, lines)))
+    valid = every.where(F.col("problem").isNull())
+    store.stage(QUARANTINE_TABLE, every.where(F.col("problem") == NOT_JSON)
+                .select(*LINE_COLUMNS, F.col("problem").alias("reason")))
+    store.stage("logs", valid.select(*LINE_COLUMNS))
+    signup = store.stage("signup", bronze.signup(valid))
+    login = store.stage("login", bronze.login(valid))
+    store.stage("plan_change", bronze.plan_change(valid))
     churn_events = store.stage("churn_event", churn.churn_event(login, gap_days))
     location = store.stage("user_location", geography.user_location(signup))
     store.stage("province_by_year", geography.province_by_year(location, churn_events))
-    store.publish((QUARANTINE_TABLE, *WAREHOUSE_TABLES))
+    store.publish(("events", QUARANTINE_TABLE, *WAREHOUSE_TABLES))
 
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:

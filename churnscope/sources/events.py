@@ -27,19 +27,47 @@ SIGN_UP, LOGIN, PLAN_CHANGE = "SIGN_UP", "LOGIN", "PLAN_CHANGE"
 EVENT_TYPES = (SIGN_UP, LOGIN, PLAN_CHANGE)
 
 EVENT_SCHEMA = ", ".join(f"`{name}` string" for name in EVENT_FIELDS)
-PLAN_DETAILS_SCHEMA = "details struct<change_date string, `from` string, `to` string>"
 
 BLANK, NOT_JSON = "blank", "not_json"
+CORRUPT = "_corrupt_record"
+PARSE_SCHEMA = f"{EVENT_SCHEMA}, `{CORRUPT}` string"
+DETAILS_OBJECT = r'"details"\s*:\s*\{'
+
+
+def _c(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
 def line_problem(raw: Column | str = "raw") -> Column:
     """'blank', 'not_json', or NULL for a line holding exactly one JSON object."""
-    r = F.col(raw) if isinstance(raw, str) else raw
+    r = _c(raw)
     is_object = F.json_object_keys(r).isNotNull() & r.rlike(r"\}\s*$")
     return (F.when(r.rlike(r"^\s*$"), F.lit(BLANK))
             .when(~is_object, F.lit(NOT_JSON)))
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its problem (NULL for an event) and its fields as text.
+
+    One ``from_json`` call both validates the line (a corrupt-record column
+    catches arrays, scalars and truncated text) and extracts the fields, so
+    each line is parsed once. Stage the result before filtering it in several
+    ways: Catalyst would otherwise push each filter below the parse and parse
+    again for it.
+    """
+    f = F.from_json("raw", PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
+    parsed = lines.select(*LINE_COLUMNS, f.alias("f"))
+    r = F.col("raw")
+    problem = (F.when(r.rlike(r"^\s*$"), F.lit(BLANK))
+               .when(F.col("f").isNull() | F.col(f"f.{CORRUPT}").isNotNull() | ~r.rlike(r"\}\s*$"),
+                     F.lit(NOT_JSON)))
+    fields = [F.col(f"f.{name}").alias(name) for name in EVENT_FIELDS]
+    return (parsed.select(*LINE_COLUMNS, problem.alias("problem"), *fields,
+                          r.rlike(DETAILS_OBJECT).alias("details_is_object"))
+            .withColumn("wall", wall_time("date"))
+            .withColumn("utc", utc_time("date")))
+
+
 def ingest(lines: DataFrame) -> DataFrame:
     """The events of a lines frame: every line holding one JSON object, unchanged."""
     return lines.where(line_problem("raw").isNull()).select(*LINE_COLUMNS)
@@ -53,25 +81,15 @@ def quarantine(lines: DataFrame) -> DataFrame:
 
 
 def parse_events(events: DataFrame) -> DataFrame:
-    """Events with their top-level fields as text.
-
-    ``date`` holds the date text; ``wall`` and ``utc`` its two readings.
-    """
-    parsed = F.from_json("raw", EVENT_SCHEMA)
-    return (events
-            .select("source_file", "line_no", "raw", parsed.alias("f"))
-            .select("source_file", "line_no", "raw", "f.*")
-            .withColumn("wall", wall_time("date"))
-            .withColumn("utc", utc_time("date")))
+    """Events (already validated lines) with their fields as text and both time readings."""
+    return parse_lines(events).drop("problem")
 
 
-def plan_details(raw: Column | str = "raw") -> Column:
+def plan_details(details: Column | str = "details", is_object: Column | str = "details_is_object") -> Column:
     """The ``details`` object of a plan change; NULL when it is not an object."""
-    r = F.col(raw) if isinstance(raw, str) else raw
-    return F.from_json(r, PLAN_DETAILS_SCHEMA)["details"]
+    return F.when(_c(is_object), F.from_json(_c(details), "change_date string, `from` string, `to` string"))
 
 
 def field_texts(raw: Column | str = "raw") -> Column:
     """Every top-level field of an event as a map from name to text."""
-    r = F.col(raw) if isinstance(raw, str) else raw
-    return F.from_json(r, "map<string,string>")
+    return F.from_json(_c(raw), "map<string,string>")
