@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from churnscope.operators import bronze, churn, geography, plan_mix, quality
 from churnscope.plans import inputs
 from churnscope.plans.tables import TableStore, spread
-from churnscope.sources.events import NOT_JSON, ingest, parse_lines, quarantine
+from churnscope.session import new_work_location
+from churnscope.sources.events import NOT_JSON, field_texts, ingest, parse_lines, quarantine
 from churnscope.sources.lines import LINE_COLUMNS
 
 WAREHOUSE_TABLES = ("logs", "signup", "login", "plan_change", "churn_event", "user_location",
@@ -149,3 +150,26 @@ def province_by_year_table(spark: SparkSession, folder: str) -> DataFrame:
 def line_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the quarantine report: every problem line and its first reason."""
     return _publish_one(spark, "line_validation", quality.line_validation(inputs.lines(spark, folder)))
+
+
+def write_events_by_type(spark: SparkSession, events: DataFrame, path: str) -> DataFrame:
+    """Write each event type's events into its own folder under ``path``.
+
+    Every top-level field seen in the log becomes a text column; the set of
+    field names is collected first (it is bounded by the log's schema, not by
+    its size). Folders are ``log_type=<exact text>``, with Spark's default
+    partition name for a missing type. Returns events written per folder.
+    """
+    texts = events.select("source_file", "line_no", field_texts("raw").alias("m"))
+    names = sorted(r[0] for r in texts.select(F.explode(F.map_keys("m"))).distinct().collect())
+    columns = [F.col("m")[name].alias(name) for name in names if name != "log_type"]
+    (texts.select("source_file", "line_no", F.col("m")["log_type"].alias("log_type"), *columns)
+     .write.mode("errorifexists").partitionBy("log_type").parquet(path))
+    written = (spark.read.option("basePath", path).parquet(path)
+               .select(F.col("log_type").cast("string").alias("log_type")))
+    return written.groupBy("log_type").agg(F.count("*").alias("events"))
+
+
+def events_by_type_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the log into one folder per event type; one row per folder with its events."""
+    return write_events_by_type(spark, inputs.events(spark, folder), new_work_location(spark, "by_type"))
