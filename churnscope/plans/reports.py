@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.functions.timefmt import warehouse_month
-from churnscope.operators import activity, bronze, churn, geography, plan_mix, profiling, quality
+from churnscope.operators import activity, bronze, churn, geography, plan_mix, profiling, quality, risk
 from churnscope.plans import inputs
 from churnscope.sources.events import LOGIN
 
@@ -215,3 +215,9 @@ def assumption_checks(spark: SparkSession, folder: str) -> DataFrame:
     login = bronze.login(parsed)
     return quality.assumption_checks(bronze.signup(parsed), login, bronze.plan_change(parsed),
                                      churn.churn_event(login))
+
+
+def churn_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn risk of accounts active in the 90 days before the last judged month."""
+    parsed = inputs.parsed(spark, folder)
+    return risk.churn_risk_scores(bronze.login(parsed), bronze.signup(parsed))
