@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 # The accepted start of a date text: a date, 'T' or a space, then a clock.
 DATE_PREFIX = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}"
-# A trailing numeric zone offset such as -05:00, +0000.
-OFFSET_SUFFIX = r"([+-])(\d{2}):?(\d{2})$"
 
 EPOCH_TEXT = "1970-01-01 00:00:00"
 MICROS_PER_DAY = 86_400_000_000
@@ -37,13 +35,19 @@ def wall_time(text: Column | str) -> Column:
 
 
 def offset_seconds(text: Column | str) -> Column:
-    """Seconds east of UTC written in the text; 0 for 'Z' or no zone."""
+    """Seconds east of UTC written at the end of the text (``-05:00``, ``+0000``); 0 for 'Z' or no zone.
+
+    Only the last six characters are examined, with fixed positions, so the
+    common forms cost no regular-expression extraction over the whole text.
+    """
     t = _col(text)
-    sign = F.when(F.regexp_extract(t, OFFSET_SUFFIX, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hours = F.regexp_extract(t, OFFSET_SUFFIX, 2)
-    minutes = F.regexp_extract(t, OFFSET_SUFFIX, 3)
-    return F.when(hours == "", F.lit(0)).otherwise(
-        sign * (hours.cast("int") * 3600 + minutes.cast("int") * 60))
+    six, five = F.right(t, F.lit(6)), F.right(t, F.lit(5))
+    with_colon = six.rlike(r"^[+-]\d{2}:\d{2}$")
+    without = five.rlike(r"^[+-]\d{4}$")
+    suffix = F.when(with_colon, F.concat(F.substring(six, 1, 3), F.substring(six, 5, 2))).when(without, five)
+    sign = F.when(F.substring(suffix, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    seconds = F.substring(suffix, 2, 2).cast("int") * 3600 + F.substring(suffix, 4, 2).cast("int") * 60
+    return F.coalesce(sign * seconds, F.lit(0))
 
 
 def utc_time(text: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from churnscope.functions.timefmt import (
     DATE_PREFIX, add_days, exploration_month, hours_floored, utc_time, wall_time, warehouse_month)
-from churnscope.sources.events import EVENT_TYPES, line_problem
+from churnscope.sources.events import EVENT_TYPES, is_blank, line_problem
 
 # Text, ", ", text, ", ", two capitals, a space, letter digit letter, a space, digit letter digit.
 ADDRESS_PATTERN = r"^.+, .+, [A-Z]{2} [A-Za-z][0-9][A-Za-z] [0-9][A-Za-z][0-9]$"
@@ -30,7 +30,7 @@ def line_validation(lines: DataFrame) -> DataFrame:
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Exact line texts that occur more than once, with copies and distinct files."""
-    return (lines.where(~F.col("raw").rlike(r"^\s*$"))
+    return (lines.where(~is_blank("raw"))
             .groupBy("raw").agg(F.count("*").alias("copies"), F.count_distinct("source_file").alias("files"))
             .where(F.col("copies") > 1))
 

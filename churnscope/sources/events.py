@@ -34,16 +34,29 @@ PARSE_SCHEMA = f"{EVENT_SCHEMA}, `{CORRUPT}` string"
 DETAILS_OBJECT = r'"details"\s*:\s*\{'
 
 
+# The white space that Java's \s matches: space, tab, newline, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_blank(raw: Column | str = "raw") -> Column:
+    """True for an empty or white-space-only line."""
+    return F.btrim(_c(raw), F.lit(WHITE_SPACE)) == ""
+
+
+def ends_with_brace(raw: Column | str = "raw") -> Column:
+    """True when the line's last non-blank character closes an object."""
+    return F.endswith(F.rtrim(_c(raw), F.lit(WHITE_SPACE)), F.lit("}"))
+
+
 def line_problem(raw: Column | str = "raw") -> Column:
     """'blank', 'not_json', or NULL for a line holding exactly one JSON object."""
     r = _c(raw)
-    is_object = F.json_object_keys(r).isNotNull() & r.rlike(r"\}\s*$")
-    return (F.when(r.rlike(r"^\s*$"), F.lit(BLANK))
-            .when(~is_object, F.lit(NOT_JSON)))
+    is_object = F.json_object_keys(r).isNotNull() & ends_with_brace(r)
+    return F.when(is_blank(r), F.lit(BLANK)).when(~is_object, F.lit(NOT_JSON))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -58,8 +71,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     f = F.from_json("raw", PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
     parsed = lines.select(*LINE_COLUMNS, f.alias("f"))
     r = F.col("raw")
-    problem = (F.when(r.rlike(r"^\s*$"), F.lit(BLANK))
-               .when(F.col("f").isNull() | F.col(f"f.{CORRUPT}").isNotNull() | ~r.rlike(r"\}\s*$"),
+    problem = (F.when(is_blank(r), F.lit(BLANK))
+               .when(F.col("f").isNull() | F.col(f"f.{CORRUPT}").isNotNull() | ~ends_with_brace(r),
                      F.lit(NOT_JSON)))
     fields = [F.col(f"f.{name}").alias(name) for name in EVENT_FIELDS]
     return (parsed.select(*LINE_COLUMNS, problem.alias("problem"), *fields,
