@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from churnscope.operators import bronze, churn, geography, plan_mix, quality
 from churnscope.plans import inputs
-from churnscope.plans.tables import TableStore, spread
+from churnscope.plans.tables import STAGING_SUFFIX, TableStore, spread
 from churnscope.session import new_work_location
 from churnscope.sources.events import NOT_JSON, field_texts, ingest, parse_lines, quarantine
 from churnscope.sources.lines import LINE_COLUMNS
@@ -32,8 +32,9 @@ QUARANTINE_TABLE = "quarantine"
 def build_warehouse(store: TableStore, lines: DataFrame, gap_days: int = churn.DEFAULT_GAP_DAYS) -> None:
     """Stage all warehouse tables from ``lines``, then publish them together.
 
-    Lines are parsed once into a staged events table; the raw, bronze, silver
-    and gold tables are all built from staged tables.
+    Lines are parsed once into a staging events table; the raw, bronze,
+    silver and gold tables are all built from staged tables, and the events
+    staging table, made by this run, is dropped once they are published.
     """
     every = store.stage("events", parse_lines(spread(store.spark, lines)))
     valid = every.where(F.col("problem").isNull())
@@ -46,7 +47,8 @@ def build_warehouse(store: TableStore, lines: DataFrame, gap_days: int = churn.D
     churn_events = store.stage("churn_event", churn.churn_event(login, gap_days))
     location = store.stage("user_location", geography.user_location(signup))
     store.stage("province_by_year", geography.province_by_year(location, churn_events))
-    store.publish(("events", QUARANTINE_TABLE, *WAREHOUSE_TABLES))
+    store.publish((QUARANTINE_TABLE, *WAREHOUSE_TABLES))
+    store.drop("events" + STAGING_SUFFIX)
 
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
