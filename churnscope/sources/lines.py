@@ -63,6 +63,6 @@ def read_jsonl_folder(spark: SparkSession, path: str) -> DataFrame:
     so this parallelizes over files. Hidden files (``.`` or ``_`` prefix) are
     skipped, as Spark's file sources do.
     """
-    files = (spark.read.option("wholetext", "true").text(path)
+    files = (spark.read.text(path, wholetext=True)
              .select(F.col("_metadata.file_name").alias("source_file"), "value"))
     return split_file_text(files)
