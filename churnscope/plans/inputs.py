@@ -17,7 +17,8 @@ from churnscope.sources.lines import read_file_listing, read_line_tables
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_line_tables(spark, folder)
+    """The landed lines, spread over all cores when they arrive in few partitions."""
+    return spread(spark, read_line_tables(spark, folder))
 
 
 def listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +31,7 @@ def events(spark: SparkSession, folder: str) -> DataFrame:
 
 def parsed_lines(spark: SparkSession, folder: str, keep_raw: bool = False) -> DataFrame:
     """Every line parsed once and staged: problem, fields as text, wall and UTC times."""
-    parsed = parse_lines(spread(spark, lines(spark, folder)))
+    parsed = parse_lines(lines(spark, folder))
     if not keep_raw:
         parsed = parsed.drop("raw")
     return stage_to_folder(spark, parsed, "events")
