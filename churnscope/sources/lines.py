@@ -17,6 +17,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 LINE_COLUMNS = ("source_file", "line_no", "raw")
 LINE_TABLES = ("activity_lines", "account_lines")
@@ -66,3 +67,28 @@ def read_jsonl_folder(spark: SparkSession, path: str) -> DataFrame:
     files = (spark.read.text(path, wholetext=True)
              .select(F.col("_metadata.file_name").alias("source_file"), "value"))
     return split_file_text(files)
+
+
+def read_json_events(spark: SparkSession, path: str, fields: Iterable[str] | None = None) -> DataFrame:
+    """Read a JSON-lines folder with an inferred schema, merged by field name.
+
+    Spark infers one schema for all files, so fields a file lacks come out
+    NULL and repeated lines are kept. Inferred types are normalized to the
+    text convention used elsewhere: numbers become their decimal text and
+    objects their JSON text. ``date`` keeps its text; apply
+    ``functions.timefmt.utc_time`` or ``wall_time`` to read it. Lines that
+    are not JSON objects are dropped. ``fields`` limits the columns.
+    """
+    df = spark.read.option("mode", "DROPMALFORMED").json(path)
+    df = df.select(F.col("_metadata.file_name").alias("source_file"), *df.columns)
+    wanted = [c for c in df.columns if c != "source_file" and (fields is None or c in set(fields))]
+    cols = []
+    for name in wanted:
+        dtype = df.schema[name].dataType
+        if isinstance(dtype, (StructType, ArrayType, MapType)):
+            cols.append(F.to_json(F.col(f"`{name}`")).alias(name))
+        elif isinstance(dtype, StringType):
+            cols.append(F.col(f"`{name}`"))
+        else:
+            cols.append(F.col(f"`{name}`").cast("string").alias(name))
+    return df.select("source_file", *cols)

@@ -17,3 +17,15 @@ def test_folder_lines_are_numbered_exactly(spark, tmp_path):
                     ("a.jsonl", 4, '{"log_t'), ("a.jsonl", 5, '{"account":"x"}'),
                     ("b.jsonl", 1, '{"k":1}'), ("b.jsonl", 2, '{"k":2}')]
     assert os.path.exists(folder / "empty.jsonl")
+
+
+def test_inferred_read_merges_fields_by_name(spark, tmp_path):
+    from churnscope.sources.lines import read_json_events
+    folder = tmp_path / "inferred"
+    folder.mkdir()
+    (folder / "a.jsonl").write_text('{"log_type":"LOGIN","account":7,"details":{"ip":"1.2.3.4"}}\n'
+                                    '{"log_type":"LOGIN","account":7,"details":{"ip":"1.2.3.4"}}\n')
+    (folder / "b.jsonl").write_text('{"log_type":"SIGN_UP","account":"x9","plan":"BASIC"}\n{"broken\n')
+    rows = sorted((r.source_file, r.log_type, r.account, r.details, r.plan)
+                  for r in read_json_events(spark, str(folder)).collect())
+    assert rows == [("a.jsonl", "LOGIN", "7", '{"ip":"1.2.3.4"}', None)] * 2 + [("b.jsonl", "SIGN_UP", "x9", None, "BASIC")]
