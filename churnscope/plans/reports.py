@@ -221,3 +221,14 @@ def churn_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Churn risk of accounts active in the 90 days before the last judged month."""
     parsed = inputs.parsed(spark, folder)
     return risk.churn_risk_scores(bronze.login(parsed), bronze.signup(parsed))
+
+
+def login_client_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Logins and accounts per month by client, to watch producers and client changes."""
+    return activity.login_client_mix(inputs.parsed(spark, folder))
+
+
+def churn_by_cohort_month(spark: SparkSession, folder: str) -> DataFrame:
+    """When each signup cohort churns: churned accounts by months since signup month."""
+    parsed = inputs.parsed(spark, folder)
+    return activity.churn_by_cohort_month(bronze.signup(parsed), churn.churn_event(bronze.login(parsed)))
