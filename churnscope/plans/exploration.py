@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from churnscope.operators import bronze, churn, geography, plan_mix, profiling
 from churnscope.plans import inputs
-from churnscope.plans.tables import TableStore, spread
+from churnscope.plans.tables import STAGING_SUFFIX, TableStore, spread
 from churnscope.sources.events import parse_lines
 from churnscope.sources.lines import LINE_COLUMNS
 
@@ -78,12 +78,14 @@ def exploration_results(parsed: DataFrame) -> dict[str, DataFrame]:
 def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
     """Profile the log and run the exploration analyses, saving each result as a table.
 
-    The lines are read and parsed once into a stored events table; every
-    result is computed from that table.
+    The lines are read and parsed once into a staging events table,
+    partitioned by event type; every result is computed from it, and the
+    staging table, made by this run, is dropped at the end.
     """
     store = TableStore.fresh(spark, "exploration")
-    every = store.replace("events", parse_lines(spread(spark, inputs.lines(spark, folder))))
+    every = store.stage("events", parse_lines(spread(spark, inputs.lines(spark, folder))), partition_by=["log_type"])
     parsed = every.where(F.col("problem").isNull())
     for name, df in exploration_results(parsed).items():
         store.replace(name, df)
+    store.drop("events" + STAGING_SUFFIX)
     return store.row_counts(EXPLORATION_RESULTS, label="result")

@@ -30,11 +30,11 @@ def events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parsed_lines(spark: SparkSession, folder: str, keep_raw: bool = False) -> DataFrame:
-    """Every line parsed once and staged: problem, fields as text, wall and UTC times."""
+    """Every line parsed once and staged by event type: problem, fields as text, wall and UTC times."""
     parsed = parse_lines(lines(spark, folder))
     if not keep_raw:
         parsed = parsed.drop("raw")
-    return stage_to_folder(spark, parsed, "events")
+    return stage_to_folder(spark, parsed, "events", partition_by=["log_type"])
 
 
 def parsed(spark: SparkSession, folder: str) -> DataFrame:

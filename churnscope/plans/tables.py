@@ -79,9 +79,14 @@ class TableStore:
             self._rename(name + STAGING_SUFFIX, name)
             self.drop(name + BACKUP_SUFFIX)
 
-    def replace(self, name: str, df: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
-        """Build ``name`` from ``df`` and publish it; the old rows survive a failed build."""
-        self.stage(name, df, partition_by)
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Build ``name`` from ``df`` and publish it; the old rows survive a failed build.
+
+        Published tables are unpartitioned: renaming keeps their files where
+        the catalog expects them. Partition only staging tables, which are
+        read under their staging name.
+        """
+        self.stage(name, df)
         self.publish([name])
         return self.read(name)
 

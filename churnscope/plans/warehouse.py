@@ -32,11 +32,12 @@ QUARANTINE_TABLE = "quarantine"
 def build_warehouse(store: TableStore, lines: DataFrame, gap_days: int = churn.DEFAULT_GAP_DAYS) -> None:
     """Stage all warehouse tables from ``lines``, then publish them together.
 
-    Lines are parsed once into a staging events table; the raw, bronze,
+    Lines are parsed once into a staging events table partitioned by event
+    type, so each bronze build reads only its own type; the raw, bronze,
     silver and gold tables are all built from staged tables, and the events
     staging table, made by this run, is dropped once they are published.
     """
-    every = store.stage("events", parse_lines(spread(store.spark, lines)))
+    every = store.stage("events", parse_lines(spread(store.spark, lines)), partition_by=["log_type"])
     valid = every.where(F.col("problem").isNull())
     store.stage(QUARANTINE_TABLE, every.where(F.col("problem") == NOT_JSON)
                 .select(*LINE_COLUMNS, F.col("problem").alias("reason")))

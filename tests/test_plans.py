@@ -34,8 +34,10 @@ def test_churn_windows_never_partition_logins_by_account_alone(spark, sf_small):
     assert per_row and all("bucket" in w.split("], [")[1] for w in per_row)
 
 
-def test_staged_scans_prune_columns(spark, sf_small):
+def test_staged_scans_prune_columns_and_partitions(spark, sf_small):
     plan = _plan(churn.churn_event(bronze.login(inputs.parsed(spark, sf_small))))
     schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema:")]
     assert schemas and all("raw" not in s and "details" not in s for s in schemas)
-    assert "PushedFilters: [IsNotNull(log_type), IsNull(problem), EqualTo(log_type,LOGIN)" in plan
+    partition_filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters:")]
+    assert partition_filters and all("= LOGIN)" in line for line in partition_filters)
+    assert "PushedFilters: [IsNull(problem)" in plan
