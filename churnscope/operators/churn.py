@@ -122,9 +122,16 @@ def churned_ever(flags: DataFrame) -> DataFrame:
 
 
 def retained_logins(flags: DataFrame) -> DataFrame:
-    """Flag rows of accounts never flagged as churned, copied unchanged."""
+    """Flag rows of accounts never flagged as churned, copied unchanged.
+
+    Retention is decided on distinct (account, day) keys, and the flag rows
+    are then kept by a semi-join on (account, day), so a busy account's rows
+    spread over many tasks instead of meeting in one.
+    """
     churned = flags.where("is_churn").select("account").distinct()
-    return flags.join(churned, "account", "left_anti").select("account", "date", "is_churn")
+    with_day = flags.withColumn("day", F.to_date("date"))
+    kept_keys = with_day.select("account", "day").distinct().join(churned, "account", "left_anti")
+    return with_day.join(kept_keys, ["account", "day"], "left_semi").select("account", "date", "is_churn")
 
 
 def churn_variant_diff(churn: DataFrame, flags: DataFrame) -> DataFrame:
