@@ -59,10 +59,13 @@ def province_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return geography.province_active_accounts(parsed, churn.retained_logins(churn.login_churn_flags(parsed)))
 
 
-def exploration_results(parsed: DataFrame) -> dict[str, DataFrame]:
-    """Every exploration result over parsed events that keep their raw text."""
+def exploration_results(parsed: DataFrame, flags: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every exploration result over parsed events that keep their raw text.
+
+    ``flags`` may carry already computed churn flags of the same events.
+    """
     events = parsed.select(*LINE_COLUMNS)
-    flags = churn.login_churn_flags(parsed)
+    flags = churn.login_churn_flags(parsed) if flags is None else flags
     return {
         "log_types": profiling.log_types(parsed),
         "file_profile": profiling.file_profile(events),
@@ -79,13 +82,15 @@ def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
     """Profile the log and run the exploration analyses, saving each result as a table.
 
     The lines are read and parsed once into a staging events table,
-    partitioned by event type; every result is computed from it, and the
-    staging table, made by this run, is dropped at the end.
+    partitioned by event type; the churn flags are saved once as a table;
+    every result is computed from these, and the events staging table, made
+    by this run, is dropped at the end.
     """
     store = TableStore.fresh(spark, "exploration")
     every = store.stage("events", parse_lines(spread(spark, inputs.lines(spark, folder))), partition_by=["log_type"])
     parsed = every.where(F.col("problem").isNull())
-    for name, df in exploration_results(parsed).items():
+    flags = store.replace("login_churn_flags", churn.login_churn_flags(parsed))
+    for name, df in exploration_results(parsed, flags).items():
         store.replace(name, df)
     store.drop("events" + STAGING_SUFFIX)
     return store.row_counts(EXPLORATION_RESULTS, label="result")
