@@ -90,7 +90,6 @@ def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
     every = store.stage("events", parse_lines(spread(spark, inputs.lines(spark, folder))), partition_by=["log_type"])
     parsed = every.where(F.col("problem").isNull())
     flags = store.replace("login_churn_flags", churn.login_churn_flags(parsed))
-    for name, df in exploration_results(parsed, flags).items():
-        store.replace(name, df)
+    store.replace_many(exploration_results(parsed, flags))
     store.drop("events" + STAGING_SUFFIX)
     return store.row_counts(EXPLORATION_RESULTS, label="result")

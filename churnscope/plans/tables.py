@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,6 +72,23 @@ class TableStore:
         writer.saveAsTable(self.qualified(name + STAGING_SUFFIX))
         return self.read(name + STAGING_SUFFIX)
 
+    def stage_many(self, frames: dict[str, DataFrame], workers: int = 4) -> dict[str, DataFrame]:
+        """Stage independent tables concurrently; returns the staged frames by name.
+
+        Each build is its own Spark job, submitted from its own driver thread,
+        so the cluster works on several small builds at once instead of idling
+        in each one's tail. The first failure is raised after all builds end.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, min(workers, len(frames)))) as pool:
+            futures = {name: pool.submit(self.stage, name, df) for name, df in frames.items()}
+            return {name: future.result() for name, future in futures.items()}
+
+    def replace_many(self, frames: dict[str, DataFrame], workers: int = 4) -> dict[str, DataFrame]:
+        """Build independent tables concurrently, then publish them together."""
+        self.stage_many(frames, workers)
+        self.publish(frames)
+        return {name: self.read(name) for name in frames}
+
     def publish(self, names: Iterable[str]) -> None:
         """Swap each staged table in for its live table."""
         for name in names:

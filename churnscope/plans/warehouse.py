@@ -39,15 +39,19 @@ def build_warehouse(store: TableStore, lines: DataFrame, gap_days: int = churn.D
     """
     every = store.stage("events", parse_lines(spread(store.spark, lines)), partition_by=["log_type"])
     valid = every.where(F.col("problem").isNull())
-    store.stage(QUARANTINE_TABLE, every.where(F.col("problem") == NOT_JSON)
-                .select(*LINE_COLUMNS, F.col("problem").alias("reason")))
-    store.stage("logs", valid.select(*LINE_COLUMNS))
-    signup = store.stage("signup", bronze.signup(valid))
-    login = store.stage("login", bronze.login(valid))
-    store.stage("plan_change", bronze.plan_change(valid))
-    churn_events = store.stage("churn_event", churn.churn_event(login, gap_days))
-    location = store.stage("user_location", geography.user_location(signup))
-    store.stage("province_by_year", geography.province_by_year(location, churn_events))
+    bronze_tables = store.stage_many({
+        QUARANTINE_TABLE: every.where(F.col("problem") == NOT_JSON)
+        .select(*LINE_COLUMNS, F.col("problem").alias("reason")),
+        "logs": valid.select(*LINE_COLUMNS),
+        "signup": bronze.signup(valid),
+        "login": bronze.login(valid),
+        "plan_change": bronze.plan_change(valid),
+    })
+    silver = store.stage_many({
+        "churn_event": churn.churn_event(bronze_tables["login"], gap_days),
+        "user_location": geography.user_location(bronze_tables["signup"]),
+    })
+    store.stage("province_by_year", geography.province_by_year(silver["user_location"], silver["churn_event"]))
     store.publish((QUARANTINE_TABLE, *WAREHOUSE_TABLES))
     store.drop("events" + STAGING_SUFFIX)
 
@@ -71,8 +75,7 @@ def dashboard_reports_from(store: TableStore) -> DataFrame:
         "plan_transitions": plan_mix.plan_transitions(store.read("plan_change"), store.read("signup")),
         "province_report": geography.province_report(store.read("province_by_year")),
     }
-    for name, df in reports.items():
-        store.replace(name, df)
+    store.replace_many(reports)
     return store.row_counts(DASHBOARD_REPORTS, label="report")
 
 
