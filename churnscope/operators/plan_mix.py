@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.timefmt import (
-    days_floored, days_truncated, month_start, utc_time, warehouse_month)
+    EPOCH_TEXT, days_floored, days_truncated, month_start, time_bucket, utc_time, warehouse_month)
 from churnscope.sources.events import plan_details
 
 SIGNUP_RANK, CHANGE_RANK = 0, 1
+DEFAULT_BUCKET_SECONDS = 3600
 
 
 def share_percent(count_col: str, total: F.Column | None = None) -> F.Column:
@@ -128,27 +129,49 @@ def plan_intervals(events: DataFrame) -> DataFrame:
                               F.lead("at").over(w).alias("valid_to"), F.col("w.plan").alias("plan"))
 
 
-def plan_as_of(points: DataFrame, intervals: DataFrame, time_col: str) -> DataFrame:
+def plan_as_of(points: DataFrame, intervals: DataFrame, time_col: str,
+               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Attach the plan in effect at each point's ``time_col`` (NULL if none).
 
-    An as-of join: intervals are split by calendar month, so the equi-join
-    runs on (account, month) and compares times only within one month. Each
-    point matches at most one interval, and no account's whole history meets
-    all of its points at once.
+    An as-of join that never joins raw points on the account alone. Points
+    are first reduced to distinct (account, hour) keys, and each key learns
+    from the month-split plan intervals whether one interval covers the whole
+    hour (the usual case), none touches it, or a plan boundary falls inside
+    it. Points then join their key on (account, hour); only points in hours
+    with a boundary are compared with the intervals one by one. A busy
+    account's points are thus spread over all of its hours.
     """
+    epoch = F.lit(EPOCH_TEXT).cast("timestamp_ntz")
+    p = points.withColumn("_hour", time_bucket(time_col, bucket_seconds))
     last_point = points.agg(F.max(time_col)).scalar()
     months = intervals.select(
         "account", "valid_from", "valid_to", "plan",
         F.explode(F.sequence(
             F.to_date(month_start("valid_from")),
             F.to_date(month_start(F.greatest("valid_from", F.coalesce("valid_to", last_point)))),
-            F.expr("INTERVAL 1 MONTH"))).alias("join_month"))
-    p = points.withColumn("join_month", F.to_date(month_start(time_col)))
-    m = months.withColumnRenamed("account", "i_account").withColumnRenamed("join_month", "i_month")
-    cond = ((p["account"] == m["i_account"]) & (p["join_month"] == m["i_month"])
-            & (m["valid_from"] <= p[time_col])
-            & (m["valid_to"].isNull() | (p[time_col] < m["valid_to"])))
-    return p.join(m, cond, "left").select(*[p[c] for c in points.columns], m["plan"])
+            F.expr("INTERVAL 1 MONTH"))).alias("_month"))
+    keys = (p.select("account", "_hour").distinct()
+            .withColumn("_start", F.timestamp_add("SECOND", F.col("_hour") * bucket_seconds, epoch))
+            .withColumn("_end", F.timestamp_add("SECOND", (F.col("_hour") + 1) * bucket_seconds, epoch))
+            .withColumn("_month", F.to_date(month_start("_start"))))
+    touching = (keys.join(months, ["account", "_month"])
+                .where((F.col("valid_from") < F.col("_end"))
+                       & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("_start")))))
+    covers = (F.col("valid_from") <= F.col("_start")) & (F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("_end")))
+    per_hour = touching.groupBy("account", "_hour").agg(
+        F.max(F.when(covers, F.col("plan"))).alias("_covered_plan"),
+        F.count_if(covers).alias("_covering"))
+    placed = p.join(per_hour, ["account", "_hour"], "left")
+    whole = (placed.where(F.col("_covering").isNull() | (F.col("_covering") > 0))
+             .select(*points.columns, F.col("_covered_plan").alias("plan")))
+    split = placed.where(F.col("_covering") == 0).select(*points.columns, "_hour")
+    boundary = touching.select("account", "_hour", "valid_from", "valid_to", F.col("plan").alias("_plan"))
+    inside = ((boundary["valid_from"] <= split[time_col])
+              & (boundary["valid_to"].isNull() | (split[time_col] < boundary["valid_to"])))
+    resolved = (split.join(boundary, (split["account"] == boundary["account"]) & (split["_hour"] == boundary["_hour"])
+                           & inside, "left")
+                .select(*[split[c] for c in points.columns], boundary["_plan"].alias("plan")))
+    return whole.unionByName(resolved)
 
 
 def current_plan(signup: DataFrame, plan_change: DataFrame, as_of: F.Column) -> DataFrame:

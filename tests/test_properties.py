@@ -106,3 +106,38 @@ def test_next_login_gives_all_but_one_tie_its_own_time(spark):
     out = churn.next_login(bronze.login(parsed_events(lines))).collect()
     gaps = sorted(r.gap_seconds if r.gap_seconds is not None else -1 for r in out)
     assert gaps == [-1, 0, 0, 4 * 86400]
+
+
+def test_plan_as_of_matches_brute_force(spark):
+    import datetime
+
+    rnd = random.Random(21)
+    base = datetime.datetime(2019, 1, 1)
+    signups, changes, points = [], [], []
+    for a in range(6):
+        acct = f"p{a}"
+        for _ in range(rnd.randint(0, 2)):
+            signups.append((base + datetime.timedelta(minutes=rnd.randrange(0, 60 * 24 * 40)), acct, rnd.choice("XYZ")))
+        for _ in range(rnd.randint(0, 6)):
+            at = base + datetime.timedelta(minutes=rnd.randrange(0, 60 * 24 * 40))
+            changes.append((at, acct, at if rnd.random() < 0.8 else None, rnd.choice(["X", "Y", "Z", None])))
+        for _ in range(rnd.randint(5, 40)):
+            points.append((acct, base + datetime.timedelta(minutes=rnd.randrange(-600, 60 * 24 * 45))))
+    # A boundary inside an hour that has points on both sides of it.
+    signups.append((base + datetime.timedelta(hours=9), "q", "X"))
+    changes.append((base + datetime.timedelta(hours=10, minutes=30), "q", None, "Y"))
+    points += [("q", base + datetime.timedelta(hours=h, minutes=m)) for h, m in ((8, 0), (10, 10), (10, 50), (10, 30))]
+    signup = spark.createDataFrame(signups, "date timestamp_ntz, account string, plan string")
+    change = spark.createDataFrame(
+        changes, "date timestamp_ntz, account string, details_change_date timestamp_ntz, details_to string")
+    pts = spark.createDataFrame(points, "account string, t timestamp_ntz")
+    got = sorted((r.account, r.t, r.plan) for r in plan_mix.plan_as_of(
+        pts, plan_mix.plan_intervals(plan_mix.plan_events(signup, change)), "t").collect())
+
+    def plan_at(acct, t):
+        cands = [(d, 0, p) for d, a, p in signups if a == acct and p is not None and d <= t]
+        cands += [((cd or d), 1, p) for d, a, cd, p in changes if a == acct and p is not None and (cd or d) <= t]
+        return max(cands)[2] if cands else None
+
+    expected = sorted((a, t, plan_at(a, t)) for a, t in points)
+    assert got == expected
