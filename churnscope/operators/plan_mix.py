@@ -129,17 +129,14 @@ def plan_intervals(events: DataFrame) -> DataFrame:
                               F.lead("at").over(w).alias("valid_to"), F.col("w.plan").alias("plan"))
 
 
-def plan_as_of(points: DataFrame, intervals: DataFrame, time_col: str,
-               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Attach the plan in effect at each point's ``time_col`` (NULL if none).
-
-    An as-of join that never joins raw points on the account alone. Points
-    are first reduced to distinct (account, hour) keys, and each key learns
-    from the month-split plan intervals whether one interval covers the whole
-    hour (the usual case), none touches it, or a plan boundary falls inside
-    it. Points then join their key on (account, hour); only points in hours
-    with a boundary are compared with the intervals one by one. A busy
-    account's points are thus spread over all of its hours.
+def _hour_plans(points: DataFrame, intervals: DataFrame, time_col: str, bucket_seconds: int):
+    """Per (account, hour) holding points: the covering plan, or the intervals to compare.
+
+    Returns the points with their hour (``_hour``), a per-hour frame with
+    ``_covered_plan`` and ``_covering`` (intervals covering the whole hour;
+    absent when no interval touches it), and the intervals touching each
+    hour. Intervals are split by month so each hour meets only its own
+    month's intervals.
     """
     epoch = F.lit(EPOCH_TEXT).cast("timestamp_ntz")
     p = points.withColumn("_hour", time_bucket(time_col, bucket_seconds))
@@ -161,17 +158,37 @@ def plan_as_of(points: DataFrame, intervals: DataFrame, time_col: str,
     per_hour = touching.groupBy("account", "_hour").agg(
         F.max(F.when(covers, F.col("plan"))).alias("_covered_plan"),
         F.count_if(covers).alias("_covering"))
+    boundary = touching.select("account", "_hour", "valid_from", "valid_to", F.col("plan").alias("_plan"))
+    return p, keys.select("account", "_hour", "_start"), per_hour, boundary
+
+
+def _resolve_points(split: DataFrame, boundary: DataFrame, time_col: str, columns: list[str]) -> DataFrame:
+    """Plan of each point in an hour that holds a plan boundary."""
+    inside = ((boundary["valid_from"] <= split[time_col])
+              & (boundary["valid_to"].isNull() | (split[time_col] < boundary["valid_to"])))
+    return (split.join(boundary, (split["account"] == boundary["account"]) & (split["_hour"] == boundary["_hour"])
+                       & inside, "left")
+            .select(*[split[c] for c in columns], boundary["_plan"].alias("plan")))
+
+
+def plan_as_of(points: DataFrame, intervals: DataFrame, time_col: str,
+               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Attach the plan in effect at each point's ``time_col`` (NULL if none).
+
+    An as-of join that never joins raw points on the account alone. Points
+    are first reduced to distinct (account, hour) keys, and each key learns
+    from the month-split plan intervals whether one interval covers the whole
+    hour (the usual case), none touches it, or a plan boundary falls inside
+    it. Points then join their key on (account, hour); only points in hours
+    with a boundary are compared with the intervals one by one. A busy
+    account's points are thus spread over all of its hours.
+    """
+    p, _, per_hour, boundary = _hour_plans(points, intervals, time_col, bucket_seconds)
     placed = p.join(per_hour, ["account", "_hour"], "left")
     whole = (placed.where(F.col("_covering").isNull() | (F.col("_covering") > 0))
              .select(*points.columns, F.col("_covered_plan").alias("plan")))
     split = placed.where(F.col("_covering") == 0).select(*points.columns, "_hour")
-    boundary = touching.select("account", "_hour", "valid_from", "valid_to", F.col("plan").alias("_plan"))
-    inside = ((boundary["valid_from"] <= split[time_col])
-              & (boundary["valid_to"].isNull() | (split[time_col] < boundary["valid_to"])))
-    resolved = (split.join(boundary, (split["account"] == boundary["account"]) & (split["_hour"] == boundary["_hour"])
-                           & inside, "left")
-                .select(*[split[c] for c in points.columns], boundary["_plan"].alias("plan")))
-    return whole.unionByName(resolved)
+    return whole.unionByName(_resolve_points(split, boundary, time_col, points.columns))
 
 
 def current_plan(signup: DataFrame, plan_change: DataFrame, as_of: F.Column) -> DataFrame:
@@ -195,10 +212,24 @@ def churn_by_plan(plan_churn: DataFrame) -> DataFrame:
             .agg(F.count_distinct("account").alias("churned_accounts")))
 
 
-def plan_mix_monthly(login: DataFrame, signup: DataFrame, plan_change: DataFrame) -> DataFrame:
-    """Distinct active accounts per warehouse month and the plan in effect at each login."""
+def plan_mix_monthly(login: DataFrame, signup: DataFrame, plan_change: DataFrame,
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Distinct active accounts per warehouse month and the plan in effect at each login.
+
+    Every login of an (account, hour) falls in the same warehouse month, so
+    an hour covered by one plan contributes (month, plan, account) without
+    looking at its logins; only hours holding a plan boundary resolve their
+    logins one by one.
+    """
     intervals = plan_intervals(plan_events(signup, plan_change))
     points = login.where(F.col("date").isNotNull()).select("account", "date")
-    with_plan = plan_as_of(points, intervals, "date")
-    return (with_plan.groupBy(warehouse_month("date").alias("month"), "plan")
-            .agg(F.count_distinct("account").alias("accounts")))
+    p, keys, per_hour, boundary = _hour_plans(points, intervals, "date", bucket_seconds)
+    hours = keys.join(per_hour, ["account", "_hour"], "left")
+    whole = (hours.where(F.col("_covering").isNull() | (F.col("_covering") > 0))
+             .select("account", warehouse_month("_start").alias("month"), F.col("_covered_plan").alias("plan")))
+    split_hours = hours.where(F.col("_covering") == 0).select("account", "_hour")
+    split = p.join(split_hours, ["account", "_hour"], "left_semi")
+    resolved = (_resolve_points(split, boundary, "date", ["account", "date"])
+                .select("account", warehouse_month("date").alias("month"), "plan"))
+    return (whole.unionByName(resolved)
+            .groupBy("month", "plan").agg(F.count_distinct("account").alias("accounts")))

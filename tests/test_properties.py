@@ -141,3 +141,38 @@ def test_plan_as_of_matches_brute_force(spark):
 
     expected = sorted((a, t, plan_at(a, t)) for a, t in points)
     assert got == expected
+
+
+def test_plan_mix_monthly_matches_brute_force(spark):
+    import datetime
+
+    rnd = random.Random(5)
+    base = datetime.datetime(2019, 1, 30)
+    signups = [(base + datetime.timedelta(hours=9), "q", "X")]
+    changes = [(base + datetime.timedelta(hours=10, minutes=30), "q", None, "Y")]
+    logins = [("q", base + datetime.timedelta(hours=h, minutes=m)) for h, m in ((8, 0), (10, 10), (10, 50))]
+    for a in range(5):
+        acct = f"m{a}"
+        for _ in range(rnd.randint(1, 2)):
+            signups.append((base + datetime.timedelta(minutes=rnd.randrange(0, 60 * 24 * 10)), acct, rnd.choice("XY")))
+        for _ in range(rnd.randint(0, 5)):
+            at = base + datetime.timedelta(minutes=rnd.randrange(0, 60 * 24 * 10))
+            changes.append((at, acct, at, rnd.choice(["X", "Y", "Z"])))
+        logins += [(acct, base + datetime.timedelta(minutes=rnd.randrange(0, 60 * 24 * 12))) for _ in range(30)]
+    signup = spark.createDataFrame(signups, "date timestamp_ntz, account string, plan string")
+    change = spark.createDataFrame(
+        changes, "date timestamp_ntz, account string, details_change_date timestamp_ntz, details_to string")
+    login = spark.createDataFrame(logins, "account string, date timestamp_ntz")
+    got = sorted((r.month, r.plan or "", r.accounts) for r in plan_mix.plan_mix_monthly(login, signup, change).collect())
+
+    def plan_at(acct, t):
+        cands = [(d, 0, p) for d, a, p in signups if a == acct and d <= t]
+        cands += [((cd or d), 1, p) for d, a, cd, p in changes if a == acct and (cd or d) <= t]
+        return max(cands)[2] if cands else None
+
+    groups = {}
+    for acct, t in logins:
+        shifted = t + datetime.timedelta(hours=5)
+        key = (datetime.datetime(shifted.year, shifted.month, 1), plan_at(acct, t) or "")
+        groups.setdefault(key, set()).add(acct)
+    assert got == sorted((m, p, len(a)) for (m, p), a in groups.items())
