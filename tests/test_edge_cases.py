@@ -120,3 +120,27 @@ def test_details_shapes(spark):
 def test_drop_incomplete_columns(spark):
     df = spark.createDataFrame([(1, None, "x"), (2, 3, "y")], "a int, b int, c string")
     assert profiling.drop_incomplete_columns(df).columns == ["a", "c"]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    lines = make_lines(spark, {"f": [
+        '{"log_type":"LOGIN","date":"2019-03-09T12:00:00-05:00","account":"z"}',
+        '{"log_type":"LOGIN","date":"2019-03-10T12:00:00.5Z","account":"z"}',
+        '{"log_type":"LOGIN","date":"2019-04-12 01:30:00","account":"z"}',
+        '{"log_type":"LOGIN","date":"2019-11-03 01:30:00","account":"y"}',
+        '{"log_type":"LOGIN","date":"2019-12-31T21:00:00Z","account":"y"}']})
+
+    def results():
+        parsed = parsed_events(lines)
+        login = bronze.login(parsed)
+        return (rows(churn.next_login(login)), rows(churn.churn_event(login)),
+                rows(churn.monthly_active_accounts(login)), rows(churn.login_churn_flags(parsed)))
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        in_utc = results()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert results() == in_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
