@@ -132,9 +132,9 @@ def plan_intervals(events: DataFrame) -> DataFrame:
 def _hour_plans(points: DataFrame, intervals: DataFrame, time_col: str, bucket_seconds: int):
     """Per (account, hour) holding points: the covering plan, or the intervals to compare.
 
-    Returns the points with their hour (``_hour``), a per-hour frame with
-    ``_covered_plan`` and ``_covering`` (intervals covering the whole hour;
-    absent when no interval touches it), and the intervals touching each
+    Returns the points with their hour (``_hour``), one row per hour with
+    ``_covered_plan``, ``_covering`` (intervals covering the whole hour) and
+    ``_touching`` (intervals overlapping it), and the intervals touching each
     hour. Intervals are split by month so each hour meets only its own
     month's intervals.
     """
@@ -151,15 +151,19 @@ def _hour_plans(points: DataFrame, intervals: DataFrame, time_col: str, bucket_s
             .withColumn("_start", F.timestamp_add("SECOND", F.col("_hour") * bucket_seconds, epoch))
             .withColumn("_end", F.timestamp_add("SECOND", (F.col("_hour") + 1) * bucket_seconds, epoch))
             .withColumn("_month", F.to_date(month_start("_start"))))
-    touching = (keys.join(months, ["account", "_month"])
-                .where((F.col("valid_from") < F.col("_end"))
-                       & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("_start")))))
+    overlap = ((keys["account"] == months["account"]) & (keys["_month"] == months["_month"])
+               & (months["valid_from"] < keys["_end"])
+               & (months["valid_to"].isNull() | (months["valid_to"] > keys["_start"])))
+    touching = keys.join(months, overlap, "left").select(
+        keys["account"], "_hour", "_start", "_end", "valid_from", "valid_to", "plan")
     covers = (F.col("valid_from") <= F.col("_start")) & (F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("_end")))
-    per_hour = touching.groupBy("account", "_hour").agg(
+    per_hour = touching.groupBy("account", "_hour", "_start").agg(
         F.max(F.when(covers, F.col("plan"))).alias("_covered_plan"),
-        F.count_if(covers).alias("_covering"))
-    boundary = touching.select("account", "_hour", "valid_from", "valid_to", F.col("plan").alias("_plan"))
-    return p, keys.select("account", "_hour", "_start"), per_hour, boundary
+        F.count_if(covers).alias("_covering"),
+        F.count("valid_from").alias("_touching"))
+    boundary = (touching.where(F.col("valid_from").isNotNull())
+                .select("account", "_hour", "valid_from", "valid_to", F.col("plan").alias("_plan")))
+    return p, per_hour, boundary
 
 
 def _resolve_points(split: DataFrame, boundary: DataFrame, time_col: str, columns: list[str]) -> DataFrame:
@@ -183,11 +187,11 @@ def plan_as_of(points: DataFrame, intervals: DataFrame, time_col: str,
     with a boundary are compared with the intervals one by one. A busy
     account's points are thus spread over all of its hours.
     """
-    p, _, per_hour, boundary = _hour_plans(points, intervals, time_col, bucket_seconds)
-    placed = p.join(per_hour, ["account", "_hour"], "left")
-    whole = (placed.where(F.col("_covering").isNull() | (F.col("_covering") > 0))
-             .select(*points.columns, F.col("_covered_plan").alias("plan")))
-    split = placed.where(F.col("_covering") == 0).select(*points.columns, "_hour")
+    p, per_hour, boundary = _hour_plans(points, intervals, time_col, bucket_seconds)
+    placed = p.join(per_hour.drop("_start"), ["account", "_hour"])
+    split_hour = (F.col("_covering") == 0) & (F.col("_touching") > 0)
+    whole = placed.where(~split_hour).select(*points.columns, F.col("_covered_plan").alias("plan"))
+    split = placed.where(split_hour).select(*points.columns, "_hour")
     return whole.unionByName(_resolve_points(split, boundary, time_col, points.columns))
 
 
@@ -223,11 +227,11 @@ def plan_mix_monthly(login: DataFrame, signup: DataFrame, plan_change: DataFrame
     """
     intervals = plan_intervals(plan_events(signup, plan_change))
     points = login.where(F.col("date").isNotNull()).select("account", "date")
-    p, keys, per_hour, boundary = _hour_plans(points, intervals, "date", bucket_seconds)
-    hours = keys.join(per_hour, ["account", "_hour"], "left")
-    whole = (hours.where(F.col("_covering").isNull() | (F.col("_covering") > 0))
+    p, per_hour, boundary = _hour_plans(points, intervals, "date", bucket_seconds)
+    split_hour = (F.col("_covering") == 0) & (F.col("_touching") > 0)
+    whole = (per_hour.where(~split_hour)
              .select("account", warehouse_month("_start").alias("month"), F.col("_covered_plan").alias("plan")))
-    split_hours = hours.where(F.col("_covering") == 0).select("account", "_hour")
+    split_hours = per_hour.where(split_hour).select("account", "_hour")
     split = p.join(split_hours, ["account", "_hour"], "left_semi")
     resolved = (_resolve_points(split, boundary, "date", ["account", "date"])
                 .select("account", warehouse_month("date").alias("month"), "plan"))
