@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from churnscope.functions.address import exploration_province, warehouse_province
 from churnscope.functions.timefmt import days_floored, days_truncated, utc_time, wall_time, warehouse_month
 from churnscope.operators import bronze, churn, profiling, quality
-from churnscope.sources.events import ingest, parse_lines, quarantine
+from churnscope.sources.events import ingest, line_problem, parse_lines, quarantine
 from tests.helpers import make_lines, parsed_events, rows, ts
 
 ODD = [
@@ -144,3 +144,13 @@ def test_results_do_not_depend_on_session_time_zone(spark):
         assert results() == in_utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_both_validity_checks_agree(spark, sf_small):
+    from churnscope.plans import inputs
+
+    extra = make_lines(spark, {"odd": ODD + ['{"a":1} trailing', '{"a":1}{"b":2}', "null", "  [ ]  "]})
+    for lines in (extra, inputs.lines(spark, sf_small)):
+        by_keys = lines.select("source_file", "line_no", line_problem("raw").alias("problem"))
+        by_parse = parse_lines(lines).select("source_file", "line_no", "problem")
+        assert by_keys.exceptAll(by_parse).isEmpty() and by_parse.exceptAll(by_keys).isEmpty()
