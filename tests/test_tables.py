@@ -37,3 +37,24 @@ def test_append_creates_then_appends(spark, store):
     store.append("a", spark.range(2))
     store.append("a", spark.range(2))
     assert store.read("a").count() == 4
+
+
+def test_failed_refresh_keeps_every_published_table(spark, store, sf_small, monkeypatch):
+    from churnscope.plans import inputs, warehouse
+
+    lines = inputs.lines(spark, sf_small)
+    warehouse.build_warehouse(store, lines)
+    before = {name: store.read(name).count() for name in warehouse.WAREHOUSE_TABLES}
+
+    def failing_churn(login, gap_days=30):
+        return login.select("account", (F.lit(1) / F.lit(0)).cast("timestamp_ntz").alias("churn_date"))
+
+    monkeypatch.setattr(warehouse.churn, "churn_event", failing_churn)
+    with pytest.raises(Exception):
+        warehouse.build_warehouse(store, lines.limit(10))
+    assert {name: store.read(name).count() for name in warehouse.WAREHOUSE_TABLES} == before
+    monkeypatch.undo()
+    warehouse.build_warehouse(store, lines)
+    assert {name: store.read(name).count() for name in warehouse.WAREHOUSE_TABLES} == before
+    leftovers = [t.name for t in spark.catalog.listTables(store.database) if "__" in t.name]
+    assert leftovers == []
