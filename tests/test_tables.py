@@ -58,3 +58,15 @@ def test_failed_refresh_keeps_every_published_table(spark, store, sf_small, monk
     assert {name: store.read(name).count() for name in warehouse.WAREHOUSE_TABLES} == before
     leftovers = [t.name for t in spark.catalog.listTables(store.database) if "__" in t.name]
     assert leftovers == []
+
+
+def test_refresh_twice_gives_identical_tables(spark, store, sf_small):
+    from churnscope.plans import inputs, warehouse
+
+    lines = inputs.lines(spark, sf_small)
+    warehouse.build_warehouse(store, lines)
+    first = {name: store.read(name).collect() for name in warehouse.WAREHOUSE_TABLES}
+    warehouse.build_warehouse(store, lines)
+    for name in warehouse.WAREHOUSE_TABLES:
+        again = store.read(name).collect()
+        assert sorted(map(repr, again)) == sorted(map(repr, first[name]))
