@@ -176,3 +176,32 @@ def test_plan_mix_monthly_matches_brute_force(spark):
         key = (datetime.datetime(shifted.year, shifted.month, 1), plan_at(acct, t) or "")
         groups.setdefault(key, set()).add(acct)
     assert got == sorted((m, p, len(a)) for (m, p), a in groups.items())
+
+
+def test_province_rules_match_plain_python(spark):
+    from churnscope.functions.address import exploration_province, warehouse_province
+
+    def warehouse_rule(a):
+        n = a.count(" ")
+        if n < 2:
+            return None
+        token = a.split(" ")[n - 2]
+        if len(token) > 2:
+            parts = token.split(",")
+            return parts[1] if len(parts) > 1 else ""
+        return token
+
+    def exploration_rule(a):
+        fields = a.split(" ")
+        if len(fields) < 3:
+            return None
+        token = fields[-3]
+        return token[-2:] if len(token) > 2 else token
+
+    rnd = random.Random(8)
+    # Made-up addresses from a small alphabet, so spaces and commas collide often.
+    addresses = ["".join(rnd.choice("ab ,ON") for _ in range(rnd.randint(0, 14))) for _ in range(600)]
+    df = spark.createDataFrame([(a,) for a in addresses], "address string")
+    got = {(r[0], r[1], r[2]) for r in
+           df.select("address", warehouse_province("address"), exploration_province("address")).collect()}
+    assert got == {(a, warehouse_rule(a), exploration_rule(a)) for a in addresses}
