@@ -205,3 +205,33 @@ def test_province_rules_match_plain_python(spark):
     got = {(r[0], r[1], r[2]) for r in
            df.select("address", warehouse_province("address"), exploration_province("address")).collect()}
     assert got == {(a, warehouse_rule(a), exploration_rule(a)) for a in addresses}
+
+
+def test_time_readings_match_plain_python(spark):
+    import datetime
+
+    from churnscope.functions.timefmt import utc_time, wall_time
+
+    rnd = random.Random(13)
+    texts, expected = [], []
+    for _ in range(400):
+        clock = datetime.datetime(2018, 10, 1) + datetime.timedelta(seconds=rnd.randrange(0, 460 * 86400))
+        millis = rnd.choice([None, rnd.randrange(0, 1000)])
+        offset = rnd.choice([None, "Z", "+00:00", "-05:00", "+0530", "-0330"])
+        sep = rnd.choice(["T", " "])
+        text = clock.strftime(f"%Y-%m-%d{sep}%H:%M:%S")
+        wall = clock
+        if millis is not None:
+            text += f".{millis:03d}"
+            wall = clock + datetime.timedelta(milliseconds=millis)
+        shift = datetime.timedelta(0)
+        if offset and offset != "Z":
+            sign = -1 if offset[0] == "-" else 1
+            digits = offset[1:].replace(":", "")
+            shift = sign * datetime.timedelta(hours=int(digits[:2]), minutes=int(digits[2:]))
+        text += offset or ""
+        texts.append(text)
+        expected.append((text, wall, wall - shift))
+    df = spark.createDataFrame([(t,) for t in texts], "d string")
+    got = {(r[0], r[1], r[2]) for r in df.select("d", wall_time("d"), utc_time("d")).collect()}
+    assert got == set(expected)
