@@ -30,6 +30,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and print or write its result."""
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="churnscope", description="Run one churnscope job.")
     parser.add_argument("job", choices=sorted(jobs))

@@ -23,6 +23,7 @@ def _col(c: Column | str) -> Column:
 
 
 def space_count(address: Column | str) -> Column:
+    """Number of space characters in the address."""
     a = _col(address)
     return F.length(a) - F.length(F.replace(a, F.lit(" "), F.lit("")))
 

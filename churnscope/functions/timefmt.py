@@ -56,10 +56,12 @@ def utc_time(text: Column | str) -> Column:
 
 
 def add_hours(ts: Column | str, hours: int) -> Column:
+    """``ts`` plus a whole number of hours."""
     return F.timestamp_add("HOUR", F.lit(hours), _col(ts))
 
 
 def add_days(ts: Column | str, days: int) -> Column:
+    """``ts`` plus a whole number of 24-hour days."""
     return F.timestamp_add("DAY", F.lit(days), _col(ts))
 
 

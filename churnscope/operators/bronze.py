@@ -19,6 +19,7 @@ PLAN_CHANGE_COLUMNS = ("date", "account", "level", "details_change_date", "detai
 
 
 def of_type(parsed: DataFrame, log_type: str) -> DataFrame:
+    """Events of one exact event type."""
     return parsed.where(F.col("log_type") == F.lit(log_type))
 
 

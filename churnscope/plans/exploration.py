@@ -22,39 +22,48 @@ EXPLORATION_RESULTS = ("log_types", "file_profile", "complete_columns_by_type",
 
 
 def login_churn_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Every login up to the cutoff, flagged when the next login is 30 or more days away (UTC readings)."""
     return churn.login_churn_flags(inputs.parsed(spark, folder))
 
 
 def monthly_churn_dense(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap-free monthly series of flagged logins, active accounts and their ratio, by month end."""
     return churn.monthly_churn_dense(churn.login_churn_flags(inputs.parsed(spark, folder)))
 
 
 def churned_ever(spark: SparkSession, folder: str) -> DataFrame:
+    """Per flagged account: whether any of its judged logins churned."""
     return churn.churned_ever(churn.login_churn_flags(inputs.parsed(spark, folder)))
 
 
 def retained_logins(spark: SparkSession, folder: str) -> DataFrame:
+    """The flag rows of accounts never flagged as churned."""
     return churn.retained_logins(churn.login_churn_flags(inputs.parsed(spark, folder)))
 
 
 def churn_variant_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose warehouse and exploration churn counts differ."""
     parsed = inputs.parsed(spark, folder)
     return churn.churn_variant_diff(churn.churn_event(bronze.login(parsed)), churn.login_churn_flags(parsed))
 
 
 def plan_signup_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Signup rows per plan and their share of all signup rows."""
     return plan_mix.plan_signup_share(inputs.parsed(spark, folder))
 
 
 def plan_change_mean_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean floored days from signup to change per 'from-X-to-Y'."""
     return plan_mix.plan_change_mean_days(inputs.parsed(spark, folder))
 
 
 def province_signups(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct signed-up accounts per province by the two-character rule."""
     return geography.province_signups(inputs.parsed(spark, folder))
 
 
 def province_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct never-flagged signed-up accounts per province."""
     parsed = inputs.parsed(spark, folder)
     return geography.province_active_accounts(parsed, churn.retained_logins(churn.login_churn_flags(parsed)))
 

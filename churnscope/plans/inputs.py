@@ -22,10 +22,12 @@ def lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing folder's listing: file name, kind and landing time."""
     return read_file_listing(spark, folder)
 
 
 def events(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines holding one JSON object, unchanged (the raw logs rows)."""
     return ingest(lines(spark, folder))
 
 
@@ -43,12 +45,15 @@ def parsed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def signup(spark: SparkSession, folder: str) -> DataFrame:
+    """The signup bronze rows of the staged events."""
     return bronze.signup(parsed(spark, folder))
 
 
 def login(spark: SparkSession, folder: str) -> DataFrame:
+    """The login bronze rows of the staged events."""
     return bronze.login(parsed(spark, folder))
 
 
 def plan_change(spark: SparkSession, folder: str) -> DataFrame:
+    """The plan-change bronze rows of the staged events."""
     return bronze.plan_change(parsed(spark, folder))
