@@ -100,12 +100,13 @@ def pack(spark: SparkSession, pieces: DataFrame, length: int = LENGTH, group_pie
     """
     groups = max(1, round(pieces.where(F.col("length") < length).count() / group_pieces))
     grouped = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    names = [*pieces.columns, "sequence_id", "offset"]
 
     def fill(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], kind="stable")
         sequence, rows["offset"] = place(rows["length"].to_numpy(), length)
         rows["sequence_id"] = sequence * groups + rows["pack_group"]
-        return rows[[*pieces.columns, "sequence_id", "offset"]]
+        return rows[names]
 
     schema = pieces.select("*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
     return grouped.groupBy("pack_group").applyInPandas(fill, schema)

@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # How the vocabulary splits text before merging bytes.
@@ -77,7 +78,7 @@ def pieces_of_batches(batches: Iterator[pa.RecordBatch], text_column: str = "tex
     """Cut record batches so that each holds about ``chars`` bytes of text, or one longer text."""
     for batch in batches:
         start, held = 0, 0
-        sizes = pa.compute.binary_length(batch.column(text_column)).fill_null(0).to_pylist()
+        sizes = pc.binary_length(batch.column(text_column)).fill_null(0).to_pylist()
         for row, size in enumerate(sizes):
             if held + size > chars and row > start:
                 yield batch.slice(start, row - start)
