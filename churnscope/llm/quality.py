@@ -9,7 +9,8 @@ much its path's posterior departs from the global prior.
 
 Two labels are learned: ``quality`` (1 for well-formed text) and ``toxic``. The
 model sees the shape of a text and which telling terms it holds: words and word
-beginnings that are far more common in documents of one label. A document is kept when it is probably of good quality and probably not toxic.
+beginnings that are far more common in documents of one label. A document is
+kept when it is probably of good quality and probably not toxic.
 """
 
 from __future__ import annotations
@@ -101,7 +102,7 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-4
     return weights
 
 
-def telling_terms(labelled: DataFrame, terms: int = TERMS) -> dict[bytes, int]:
+def telling_terms(spark: SparkSession, labelled: DataFrame, terms: int = TERMS) -> dict[bytes, int]:
     """The ``terms`` terms per label that are most over-represented in it, numbered.
 
     Terms are ranked by how many standard errors their share of the label's
@@ -122,6 +123,7 @@ def telling_terms(labelled: DataFrame, terms: int = TERMS) -> dict[bytes, int]:
 
     counts = (labelled.mapInArrow(count, "term binary, n double, bad double, toxic double")
               .groupBy("term").agg(*[F.sum(c).alias(c) for c in ("n", *LABELS)]).where("n >= 3"))
+    counts = stage_to_folder(spark, counts, "term-counts")
     totals = labelled.agg(F.count("*").alias("n"), *[F.sum(label).alias(label) for label in LABELS]).first()
     chosen = []
     for label in LABELS:
@@ -144,7 +146,7 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, training_rows:
               .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows))
     labelled = stage_to_folder(spark, docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
                                .select("text", *LABELS), "labelled")
-    terms = telling_terms(labelled)
+    terms = telling_terms(spark, labelled)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces_of_batches(batches):
