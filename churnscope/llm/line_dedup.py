@@ -37,17 +37,26 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are evaluated once per row.
+
+    The optimizer may copy a column's expression into the functions that read
+    it, which run once per line. It does not look through a generator.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def line_chunks(docs: DataFrame) -> DataFrame:
     """One row per chunk: document, first (line), count (of lines), hash and chunk, its text without spaces at line ends.
 
     Work grows with the number of lines, however many one document has: arrays
     are only read by position, and only finished chunks are exploded.
     """
-    lines = docs.select(document_key().alias("document"), text_lines(F.col("text")).alias("whole"))
-    lines = lines.select("document", F.transform("whole", lambda line: F.rtrim(line, F.lit(LINE_END))).alias("lines"),
-                         F.transform("whole", lambda line: F.contains(line, F.lit("\n"))).alias("breaks"))
-    hashed = lines.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-    rolled = hashed.withColumn("rolled", F.transform("hashes", lambda this, i: F.when(
+    lines = computed_once(docs.select(document_key().alias("document"), "text"), whole=text_lines(F.col("text"))).drop("text")
+    lines = computed_once(lines, lines=F.transform("whole", lambda line: F.rtrim(line, F.lit(LINE_END))),
+                          breaks=F.transform("whole", lambda line: F.contains(line, F.lit("\n")))).drop("whole")
+    hashed = computed_once(lines, hashes=F.transform("lines", lambda line: F.xxhash64(line)))
+    rolled = computed_once(hashed, rolled=F.transform("hashes", lambda this, i: F.when(
         F.get("breaks", i - 1), F.xxhash64(this)).otherwise(F.xxhash64(this, F.get("hashes", i - 1)))))
 
     def ends(i: Column) -> Column:
@@ -57,7 +66,7 @@ def line_chunks(docs: DataFrame) -> DataFrame:
         return ~((i < F.size("rolled") - 1) & ~F.get("breaks", i) & (this > F.get("rolled", i + 1))
                  & (after_break | (this > F.get("rolled", i - 1))))
 
-    marked = rolled.withColumn("ends", F.transform("rolled", lambda _, i: ends(i)))
+    marked = computed_once(rolled, ends=F.transform("rolled", lambda _, i: ends(i)))
     begins = F.filter(F.sequence(F.lit(0), F.size("ends") - 1), lambda i: (i == 0) | F.get("ends", i - 1))
     chunks = F.transform(begins, lambda i: F.struct(
         i.alias("first"), F.when(F.get("ends", i), 1).otherwise(2).alias("count"),
