@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from churnscope.llm.frames import WORD, read_documents
 from churnscope.plans.tables import stage_to_folder
 
-# A line: text up to closing marks or a newline, with the spaces after them. The lines of a text join up to the text.
-LINE = r"[^.!?\n。！？]*+[.!?\n。！？]++ *+|[^.!?\n。！？]++"
+# What ends a line. The lines of a text join up to the text.
+LINE_ENDS = ("\n", ". ", "! ", "? ", "\u3002")
+# Marks the cuts. It is no character, and a text from which a passage is removed loses any it has.
+CUT = "\uffff"
 LINE_END = " \t\r\n"
 # Repeated runs of fewer words stay: they are phrases, not passages.
 MIN_WORDS = 16
@@ -28,8 +30,11 @@ SHARE_BITS = 1 << 15
 
 
 def text_lines(text: Column) -> Column:
-    """The lines of a text, none for a null or empty one."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(LINE), F.lit(0))
+    """The lines of a text; a null or empty one has one empty line."""
+    text = F.coalesce(text, F.lit(""))
+    for end in LINE_ENDS:
+        text = F.replace(text, F.lit(end), F.lit(end + CUT))
+    return F.split(text, CUT)
 
 
 def document_key() -> Column:
@@ -74,7 +79,7 @@ def line_chunks(docs: DataFrame) -> DataFrame:
             F.xxhash64(F.get("hashes", i), F.get("hashes", i + 1))).alias("hash"),
         F.when(F.get("ends", i), F.get("lines", i)).otherwise(
             F.concat_ws("\n", F.get("lines", i), F.get("lines", i + 1))).alias("chunk")))
-    return marked.where(F.size("ends") > 0).select("document", F.explode(chunks).alias("c")).select("document", "c.*")
+    return marked.where(F.size("ends") > 0).select("document", F.explode(chunks).alias("c")).select("document", "c.*").where("chunk <> ''")
 
 
 def _bit(hash_: Column) -> tuple[Column, Column]:

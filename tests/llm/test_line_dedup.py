@@ -37,7 +37,7 @@ def test_bitmap_holds_every_hash(spark):
 
 def test_lines_join_up_to_the_text(spark, sf_small):
     docs = read_documents(spark, sf_small).select("text").union(spark.createDataFrame(
-        [("",), ("\n\n",), ("a. b!? c\r\n\n d",), ("3.14 . .",), ("。x\u0001",)], "text string"))
+        [("",), ("\n\n",), ("a. b!? c\r\n\n d",), ("3.14 . .",), ("。x\u0001",), ("a. b。c! d? ",)], "text string"))
     assert docs.where(F.array_join(line_dedup.text_lines(F.col("text")), "") != F.col("text")).count() == 0
 
 
