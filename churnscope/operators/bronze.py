@@ -23,15 +23,19 @@ def of_type(parsed: DataFrame, log_type: str) -> DataFrame:
     return parsed.where(F.col("log_type") == F.lit(log_type))
 
 
+def _fields(parsed: DataFrame, log_type: str, *names: str) -> DataFrame:
+    present = [name for name in names if name in parsed.columns]
+    return of_type(parsed, log_type).select(F.col("wall").alias("date"), *present)
+
+
 def signup(parsed: DataFrame) -> DataFrame:
-    """Signup events with their seven typed fields."""
-    return of_type(parsed, SIGN_UP).select(
-        F.col("wall").alias("date"), "account", "level", "plan", "firstname", "lastname", "address")
+    """Signup events with their typed fields, as far as ``parsed`` has them."""
+    return _fields(parsed, SIGN_UP, *SIGNUP_COLUMNS[1:])
 
 
 def login(parsed: DataFrame) -> DataFrame:
-    """Login events; ``details`` stays text."""
-    return of_type(parsed, LOGIN).select(F.col("wall").alias("date"), "account", "level", "details")
+    """Login events with their typed fields, as far as ``parsed`` has them; ``details`` stays text."""
+    return _fields(parsed, LOGIN, *LOGIN_COLUMNS[1:])
 
 
 def plan_change(parsed: DataFrame) -> DataFrame:
@@ -41,8 +45,8 @@ def plan_change(parsed: DataFrame) -> DataFrame:
     flattened columns are NULL.
     """
     d = plan_details()
-    return of_type(parsed, PLAN_CHANGE).select(
-        F.col("wall").alias("date"), "account", "level",
+    return _fields(parsed, PLAN_CHANGE, "account", "level", "details", "details_is_object").select(
+        "date", "account", *[c for c in ("level",) if c in parsed.columns],
         wall_time(d["change_date"]).alias("details_change_date"),
         d["from"].alias("details_from"),
         d["to"].alias("details_to"))

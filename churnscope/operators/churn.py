@@ -10,7 +10,8 @@ Two definitions exist side by side:
   kept and flagged when its next login is ``gap_days`` or more away. Times
   are UTC readings.
 
-Both need each login's successor. A plain ``lead`` over the account would send
+The warehouse definition needs only an account's first and last login of each
+day. The exploration needs each login's successor. A plain ``lead`` over the account would send
 every login of an account to one task, and one service account alone holds
 about a tenth of all logins. ``login_successors`` therefore orders logins
 inside (account, hour) buckets and takes the successor of a bucket's last
@@ -51,7 +52,9 @@ def login_successors(logins: DataFrame, time_col: str = "date",
               .withColumn("next_bucket_first",
                           F.lead("first_date").over(Window.partitionBy("account").orderBy("bucket")))
               .select("account", "bucket", "next_bucket_first"))
-    return (in_bucket.join(firsts, ["account", "bucket"], "left")
+    firsts = firsts.withColumnsRenamed({"account": "_account", "bucket": "_bucket"})
+    same = F.col("account").eqNullSafe(F.col("_account")) & (F.col("bucket") == F.col("_bucket"))
+    return (in_bucket.join(firsts, same, "left")
             .select("account", "date",
                     F.coalesce("next_in_bucket", "next_bucket_first").alias("next_date")))
 
@@ -73,11 +76,25 @@ def login_horizon(parsed_logins: DataFrame) -> DataFrame:
     return parsed_logins.agg(F.max("wall").alias("horizon"), F.max("utc").alias("utc_horizon"))
 
 
-def _warehouse_churn_candidates(login: DataFrame, gap_days: int) -> DataFrame:
-    s = login_successors(login.select("account", "date"))
-    h = horizon(login)
-    limit = add_days("date", gap_days)
-    return s.where((F.col("next_date").isNull() | (F.col("next_date") > limit)) & (h > limit))
+def login_days(login: DataFrame) -> DataFrame:
+    """One row per account and day with logins: ``first`` and ``last`` login time."""
+    return (login.where(F.col("date").isNotNull()).groupBy("account", F.to_date("date").alias("day"))
+            .agg(F.min("date").alias("first"), F.max("date").alias("last")))
+
+
+def silences(days: DataFrame, end: Column, gap_days: int = DEFAULT_GAP_DAYS) -> DataFrame:
+    """Logins followed by more than ``gap_days`` without one: account, churn_date and return_date.
+
+    Takes ``login_days`` rows. With a gap of at least a day only the last login
+    of a day can be followed by silence, so an account has one row per day here
+    however often it logs in. ``end`` is the latest login of the whole log;
+    logins within ``gap_days`` before it are not judged. ``return_date`` is the
+    next login, or NULL. Logins without an account count as one account's.
+    """
+    following = F.lead("first").over(Window.partitionBy("account").orderBy("day"))
+    limit = add_days("churn_date", gap_days)
+    return (days.select("account", F.col("last").alias("churn_date"), following.alias("return_date"))
+            .where((F.col("return_date").isNull() | (F.col("return_date") > limit)) & (end > limit)))
 
 
 def churn_event(login: DataFrame, gap_days: int = DEFAULT_GAP_DAYS) -> DataFrame:
@@ -87,17 +104,15 @@ def churn_event(login: DataFrame, gap_days: int = DEFAULT_GAP_DAYS) -> DataFrame
     ``churn_date`` is the login's own time. One row per distinct
     (account, time); an account may churn several times.
     """
-    return _warehouse_churn_candidates(login, gap_days).select(
-        "account", F.col("date").alias("churn_date"))
+    return silences(login_days(login), horizon(login), gap_days).select("account", "churn_date")
 
 
 def reactivations(login: DataFrame, gap_days: int = DEFAULT_GAP_DAYS) -> DataFrame:
     """Churn rows followed by a later login: the return date and whole days away."""
-    return (_warehouse_churn_candidates(login, gap_days)
-            .where(F.col("next_date").isNotNull())
-            .select("account", F.col("date").alias("churn_date"),
-                    F.col("next_date").alias("return_date"),
-                    days_truncated("date", "next_date").alias("gap_days")))
+    return (silences(login_days(login), horizon(login), gap_days)
+            .where(F.col("return_date").isNotNull())
+            .select("account", "churn_date", "return_date",
+                    days_truncated("churn_date", "return_date").alias("gap_days")))
 
 
 def login_churn_flags(parsed: DataFrame, gap_days: int = DEFAULT_GAP_DAYS) -> DataFrame:

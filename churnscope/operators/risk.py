@@ -33,7 +33,7 @@ def features_as_of(login: DataFrame, signup: DataFrame, at: Column, lookback_day
     window_start = add_days(at, -lookback_days)
     recent = F.col("date") > window_start
     per_account = logins.groupBy("account").agg(
-        F.max("date").alias("last_login"), F.min("date").alias("first_login"),
+        F.max("date").alias("last_login"), F.min(F.when(recent, F.col("date"))).alias("first_login"),
         F.count_if(F.col("date") > add_days(at, -7)).alias("logins_7"),
         F.count_if(F.col("date") > add_days(at, -30)).alias("logins_30"),
         F.count_if(recent).alias("logins_90"),

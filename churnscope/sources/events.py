@@ -7,8 +7,7 @@ its line, and so that reruns and re-splits of files give identical results.
 
 Fields are read as text: a JSON string's value unchanged, a number's decimal
 text, an object's JSON text, and NULL for JSON null or an absent field. The
-JSON is parsed once per job with one ``from_json`` schema, which Catalyst
-prunes to the fields a query uses.
+JSON is parsed once per line with one ``from_json`` call.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.functions.evaluation import computed_once
 from churnscope.functions.timefmt import utc_time, wall_time
 from churnscope.sources.lines import LINE_COLUMNS
 
@@ -26,12 +26,17 @@ EVENT_FIELDS = ("log_type", "date", "account", "level", "plan",
 SIGN_UP, LOGIN, PLAN_CHANGE = "SIGN_UP", "LOGIN", "PLAN_CHANGE"
 EVENT_TYPES = (SIGN_UP, LOGIN, PLAN_CHANGE)
 
-EVENT_SCHEMA = ", ".join(f"`{name}` string" for name in EVENT_FIELDS)
+EVENT_SCHEMA = ", ".join(f"`{name}`: string" for name in EVENT_FIELDS)
 
 BLANK, NOT_JSON = "blank", "not_json"
-CORRUPT = "_corrupt_record"
-PARSE_SCHEMA = f"{EVENT_SCHEMA}, `{CORRUPT}` string"
+# Strict JSON: the parser would otherwise take single quotes and NaN.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 DETAILS_OBJECT = r'"details"\s*:\s*\{'
+# The text of a details object as written, with objects inside it one level deep.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_FLAT_OBJECT = r'\{[^{}"]*+(?:' + _STRING + r'[^{}"]*+)*+\}'
+DETAILS_TEXT = r'"details"\s*:\s*(\{[^{}"]*+(?:(?:' + _STRING + "|" + _FLAT_OBJECT + r')[^{}"]*+)*+\})'
 
 
 # The white space that Java's \s matches: space, tab, newline, vertical tab, form feed, carriage return.
@@ -52,31 +57,49 @@ def ends_with_brace(raw: Column | str = "raw") -> Column:
     return F.endswith(F.rtrim(_c(raw), F.lit(WHITE_SPACE)), F.lit("}"))
 
 
+def one_object(raw: Column | str, schema: str) -> Column:
+    """An array that holds the line's object and a null, if the line is exactly one JSON object.
+
+    The line becomes the first item of a JSON array, so text after the object,
+    a second object or an unfinished one breaks the array or changes its size.
+    """
+    return F.from_json(F.concat(F.lit("["), _c(raw), F.lit(",null]")), f"array<{schema}>", JSON_OPTIONS)
+
+
+def _problem(raw: Column, items: Column) -> Column:
+    is_object = (F.size(items) == 2) & F.get(items, F.lit(0)).isNotNull() & ends_with_brace(raw)
+    return F.when(is_blank(raw), F.lit(BLANK)).when(~F.coalesce(is_object, F.lit(False)), F.lit(NOT_JSON))
+
+
 def line_problem(raw: Column | str = "raw") -> Column:
     """'blank', 'not_json', or NULL for a line holding exactly one JSON object."""
+    return _problem(_c(raw), one_object(raw, "struct<log_type: string>"))
+
+
+def details_text(raw: Column | str, parsed: Column) -> Column:
+    """The ``details`` text: an object as written, anything else as parsed.
+
+    An object with objects more than one level inside it comes without the
+    white space between its parts.
+    """
     r = _c(raw)
-    is_object = F.json_object_keys(r).isNotNull() & ends_with_brace(r)
-    return F.when(is_blank(r), F.lit(BLANK)).when(~is_object, F.lit(NOT_JSON))
+    written = F.when(r.rlike(DETAILS_OBJECT), F.nullif(F.regexp_extract(r, DETAILS_TEXT, 1), F.lit("")))
+    return F.coalesce(written, parsed)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with its problem (NULL for an event) and its fields as text.
 
-    One ``from_json`` call both validates the line (a corrupt-record column
-    catches arrays, scalars and truncated text) and extracts the fields, so
-    each line is parsed once. Stage the result before filtering it in several
-    ways: Catalyst would otherwise push each filter below the parse and parse
-    again for it.
+    One ``from_json`` call both validates the line and extracts the fields. It
+    is evaluated once per line, however the result is filtered.
     """
-    f = F.from_json("raw", PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
-    parsed = lines.select(*LINE_COLUMNS, f.alias("f"))
-    r = F.col("raw")
-    problem = (F.when(is_blank(r), F.lit(BLANK))
-               .when(F.col("f").isNull() | F.col(f"f.{CORRUPT}").isNotNull() | ~ends_with_brace(r),
-                     F.lit(NOT_JSON)))
-    fields = [F.col(f"f.{name}").alias(name) for name in EVENT_FIELDS]
-    return (parsed.select(*LINE_COLUMNS, problem.alias("problem"), *fields,
-                          r.rlike(DETAILS_OBJECT).alias("details_is_object"))
+    parsed = computed_once(lines.select(*LINE_COLUMNS), items=one_object("raw", f"struct<{EVENT_SCHEMA}>"))
+    f = F.get("items", F.lit(0))
+    fields = {name: f[name] for name in EVENT_FIELDS}
+    fields["details"] = details_text("raw", fields["details"])
+    return (parsed.select(*LINE_COLUMNS, _problem(F.col("raw"), F.col("items")).alias("problem"),
+                          *[field.alias(name) for name, field in fields.items()],
+                          F.col("raw").rlike(DETAILS_OBJECT).alias("details_is_object"))
             .withColumn("wall", wall_time("date"))
             .withColumn("utc", utc_time("date")))
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -49,7 +49,7 @@ def split_file_text(files: DataFrame, name_col: str = "source_file",
     A final newline ends the last line rather than starting an empty one, and
     a carriage return before a newline is not part of the line.
     """
-    body = F.regexp_replace(F.col(text_col), r"\r?\n$", "")
+    body = F.regexp_replace(F.col(text_col), r"\r?\n\z", "")
     lines = F.when(F.col(text_col) == "", F.array()).otherwise(F.split(body, r"\r?\n", -1))
     return (files
             .select(F.col(name_col).alias("source_file"), F.posexplode(lines).alias("pos", "raw"))
@@ -59,14 +59,29 @@ def split_file_text(files: DataFrame, name_col: str = "source_file",
 def read_jsonl_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read every file of a JSON-lines folder as numbered lines.
 
-    Each file is read whole so that line numbers are exact; landed files are
-    small (a few thousand lines) and the number of files grows with the data,
-    so this parallelizes over files. Hidden files (``.`` or ``_`` prefix) are
-    skipped, as Spark's file sources do.
+    Large files are split across tasks. A first pass counts the lines of each
+    split, and the counts of the splits before it give a line's number in its
+    file; only these counts are joined, not the text. Hidden files (``.`` or
+    ``_`` prefix) are skipped, as Spark's file sources do.
     """
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.col("_metadata.file_name").alias("source_file"), "value"))
-    return split_file_text(files)
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_name").alias("source_file"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("id"), F.regexp_replace("value", r"\r\z", "").alias("raw"))
+    before = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (lines.groupBy(F.col("source_file").alias("_file"), F.col("split").alias("_split"))
+              .agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
+              .withColumn("lines_before", F.coalesce(F.sum("n").over(before), F.lit(0))))
+    return (lines.join(splits, (F.col("source_file") == F.col("_file")) & (F.col("split") == F.col("_split")))
+            .select("source_file", (F.col("id") - F.col("first_id") + F.col("lines_before") + 1).cast("int").alias("line_no"), "raw"))
+
+
+def list_jsonl_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The listing of a JSON-lines folder: file_name, kind (the name up to its first hyphen) and landed_at in UTC."""
+    modified = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01T00:00:00Z").cast("timestamp"), F.col("modificationTime"))
+    return (spark.read.format("binaryFile").load(path)
+            .select(F.regexp_extract("path", r"[^/]+\z", 0).alias("file_name"), modified.alias("modified"))
+            .select("file_name", F.substring_index("file_name", "-", 1).alias("kind"),
+                    F.timestamp_add("MICROSECOND", F.col("modified"), F.lit("1970-01-01T00:00:00").cast("timestamp_ntz")).alias("landed_at")))
 
 
 def read_json_events(spark: SparkSession, path: str, fields: Iterable[str] | None = None) -> DataFrame:
