@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from churnscope.operators import bronze, churn, geography, plan_mix, profiling
 from churnscope.plans import inputs
-from churnscope.plans.tables import STAGING_SUFFIX, TableStore, spread
-from churnscope.sources.events import parse_lines
+from churnscope.plans.tables import STAGING_SUFFIX, TableStore
+from churnscope.sources.events import LOGIN, PLAN_CHANGE, SIGN_UP, parse_lines
 from churnscope.sources.lines import LINE_COLUMNS
 
 EXPLORATION_RESULTS = ("log_types", "file_profile", "complete_columns_by_type", "monthly_churn_dense",
@@ -23,27 +23,27 @@ EXPLORATION_RESULTS = ("log_types", "file_profile", "complete_columns_by_type",
 
 def login_churn_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Every login up to the cutoff, flagged when the next login is 30 or more days away (UTC readings)."""
-    return churn.login_churn_flags(inputs.parsed(spark, folder))
+    return churn.login_churn_flags(inputs.staged(spark, folder, "account", "utc", types=[LOGIN]))
 
 
 def monthly_churn_dense(spark: SparkSession, folder: str) -> DataFrame:
     """Gap-free monthly series of flagged logins, active accounts and their ratio, by month end."""
-    return churn.monthly_churn_dense(churn.login_churn_flags(inputs.parsed(spark, folder)))
+    return churn.monthly_churn_dense(churn.login_churn_flags(inputs.staged(spark, folder, "account", "utc", types=[LOGIN])))
 
 
 def churned_ever(spark: SparkSession, folder: str) -> DataFrame:
     """Per flagged account: whether any of its judged logins churned."""
-    return churn.churned_ever(churn.login_churn_flags(inputs.parsed(spark, folder)))
+    return churn.churned_ever(churn.login_churn_flags(inputs.staged(spark, folder, "account", "utc", types=[LOGIN])))
 
 
 def retained_logins(spark: SparkSession, folder: str) -> DataFrame:
     """The flag rows of accounts never flagged as churned."""
-    return churn.retained_logins(churn.login_churn_flags(inputs.parsed(spark, folder)))
+    return churn.retained_logins(churn.login_churn_flags(inputs.staged(spark, folder, "account", "utc", types=[LOGIN])))
 
 
 def churn_variant_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts whose warehouse and exploration churn counts differ."""
-    parsed = inputs.parsed(spark, folder)
+    parsed = inputs.staged(spark, folder, "account", "wall", "utc", types=[LOGIN])
     return churn.churn_variant_diff(churn.churn_event(bronze.login(parsed)), churn.login_churn_flags(parsed))
 
 
@@ -54,7 +54,8 @@ def plan_signup_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def plan_change_mean_days(spark: SparkSession, folder: str) -> DataFrame:
     """Mean floored days from signup to change per 'from-X-to-Y'."""
-    return plan_mix.plan_change_mean_days(inputs.parsed(spark, folder))
+    return plan_mix.plan_change_mean_days(inputs.staged(
+        spark, folder, "account", "utc", "details", "details_is_object", types=[SIGN_UP, PLAN_CHANGE]))
 
 
 def province_signups(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +65,7 @@ def province_signups(spark: SparkSession, folder: str) -> DataFrame:
 
 def province_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct never-flagged signed-up accounts per province."""
-    parsed = inputs.parsed(spark, folder)
+    parsed = inputs.staged(spark, folder, "account", "utc", "address", types=[SIGN_UP, LOGIN])
     return geography.province_active_accounts(parsed, churn.retained_logins(churn.login_churn_flags(parsed)))
 
 
@@ -90,13 +91,13 @@ def exploration_results(parsed: DataFrame, flags: DataFrame | None = None) -> di
 def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
     """Profile the log and run the exploration analyses, saving each result as a table.
 
-    The lines are read and parsed once into a staging events table,
-    partitioned by event type; the churn flags are saved once as a table;
+    The lines are read and parsed once into a staging events table;
+    the churn flags are saved once as a table;
     every result is computed from these, and the events staging table, made
     by this run, is dropped at the end.
     """
     store = TableStore.fresh(spark, "exploration")
-    every = store.stage("events", parse_lines(spread(spark, inputs.lines(spark, folder))), partition_by=["log_type"])
+    every = store.stage("events", parse_lines(inputs.lines(spark, folder)))
     parsed = every.where(F.col("problem").isNull())
     flags = store.replace("login_churn_flags", churn.login_churn_flags(parsed))
     store.replace_many(exploration_results(parsed, flags))

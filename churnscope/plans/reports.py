@@ -1,5 +1,6 @@
 """Report jobs over a landed log: each reads the line tables of ``folder`` and
-returns its report as a DataFrame, without writing anything."""
+returns its report as a DataFrame. Only reports that use the events in several
+branches write the fields they need, once, to the shared folder."""
 
 from __future__ import annotations
 
@@ -9,14 +10,14 @@ from pyspark.sql import functions as F
 from churnscope.functions.timefmt import warehouse_month
 from churnscope.operators import activity, bronze, churn, geography, plan_mix, profiling, quality, risk
 from churnscope.plans import inputs
-from churnscope.sources.events import LOGIN
+from churnscope.sources.events import LOGIN, PLAN_CHANGE, SIGN_UP
 
 
 # Churn and activity (warehouse definitions, wall times)
 
 def next_login(spark: SparkSession, folder: str) -> DataFrame:
     """Each dated login with the account's next login and the gap in seconds."""
-    return churn.next_login(inputs.login(spark, folder))
+    return churn.next_login(inputs.login_times(spark, folder))
 
 
 def login_horizon(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +28,7 @@ def login_horizon(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_churn_count(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct churned accounts per warehouse month."""
-    return churn.monthly_churn_count(churn.churn_event(inputs.login(spark, folder)))
+    return churn.monthly_churn_count(churn.churn_event(inputs.login_times(spark, folder)))
 
 
 def monthly_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,14 +38,14 @@ def monthly_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_churn_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Churned over active accounts per warehouse month."""
-    login = inputs.login(spark, folder)
+    login = inputs.login_times(spark, folder)
     return churn.monthly_churn_rate(churn.monthly_active_accounts(login),
                                     churn.monthly_churn_count(churn.churn_event(login)))
 
 
 def reactivations(spark: SparkSession, folder: str) -> DataFrame:
     """Churn events followed by a later login: the return and the days away."""
-    return churn.reactivations(inputs.login(spark, folder))
+    return churn.reactivations(inputs.login_times(spark, folder))
 
 
 def daily_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,47 +55,47 @@ def daily_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct accounts active in the trailing 30 days, for every day."""
-    return activity.rolling_active_accounts(inputs.login(spark, folder))
+    return activity.rolling_active_accounts(inputs.login_times(spark, folder))
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each signup-month cohort logging in each later month."""
-    parsed = inputs.parsed(spark, folder)
+    parsed = inputs.staged(spark, folder, "account", "wall", types=[SIGN_UP, LOGIN])
     return activity.cohort_retention(bronze.signup(parsed), bronze.login(parsed))
 
 
 def gap_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of whole-day gaps between consecutive logins."""
-    return activity.gap_histogram(churn.next_login(inputs.login(spark, folder)))
+    return activity.gap_histogram(churn.next_login(inputs.login_times(spark, folder)))
 
 
 def time_to_first_login(spark: SparkSession, folder: str) -> DataFrame:
     """Per signed-up account: days from first signup to the first login after it."""
-    parsed = inputs.parsed(spark, folder)
+    parsed = inputs.staged(spark, folder, "account", "wall", types=[SIGN_UP, LOGIN])
     return activity.time_to_first_login(bronze.signup(parsed), bronze.login(parsed))
 
 
 def busiest_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 accounts with the most logins and their share of all logins."""
-    return activity.busiest_accounts(inputs.login(spark, folder))
+    return activity.busiest_accounts(inputs.login_times(spark, folder))
 
 
 def survival_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Kaplan-Meier curve of days from first signup to first churn."""
-    parsed = inputs.parsed(spark, folder)
+    parsed = inputs.staged(spark, folder, "account", "wall", types=[SIGN_UP, LOGIN])
     login = bronze.login(parsed)
     return activity.survival_curve(bronze.signup(parsed), churn.churn_event(login), churn.horizon(login))
 
 
 def signup_without_login(spark: SparkSession, folder: str) -> DataFrame:
     """Signed-up accounts that never logged in."""
-    parsed = inputs.parsed(spark, folder)
+    parsed = inputs.staged(spark, folder, "account", "wall", types=[SIGN_UP, LOGIN])
     return activity.signup_without_login(bronze.signup(parsed), bronze.login(parsed))
 
 
 def account_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """One summary row per account: counts, first and last activity, churns."""
-    parsed = inputs.parsed(spark, folder)
+    parsed = inputs.staged(spark, folder, "account", "wall", "plan", "details", "details_is_object")
     login = bronze.login(parsed)
     return activity.account_lifecycle(bronze.signup(parsed), login, bronze.plan_change(parsed),
                                       churn.churn_event(login))
@@ -104,13 +105,13 @@ def monthly_active_accounts_approx(spark: SparkSession, folder: str) -> DataFram
     """Approximate distinct active accounts per month from mergeable HLL sketches."""
     login = inputs.login(spark, folder)
     return (login.groupBy(warehouse_month("date").alias("month"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("account", 12)).cast("double").alias("accounts")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("account", 14)).cast("double").alias("accounts")))
 
 
 def login_gap_quantiles_approx(spark: SparkSession, folder: str,
                                quantiles: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
     """Approximate quantiles of the days between consecutive logins."""
-    gaps = churn.next_login(inputs.login(spark, folder)).where(F.col("next_login").isNotNull())
+    gaps = churn.next_login(inputs.login_times(spark, folder)).where(F.col("next_login").isNotNull())
     qs = F.percentile_approx(F.col("gap_seconds") / 86400.0, list(quantiles), 10000)
     arr = gaps.agg(qs.alias("v"))
     return arr.select(F.posexplode("v").alias("i", "gap_days")).select(
@@ -127,7 +128,7 @@ def plan_signups(spark: SparkSession, folder: str) -> DataFrame:
 
 def plan_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Per 'X to Y': distinct customers and mean days from signup to the change."""
-    parsed = inputs.parsed(spark, folder)
+    parsed = inputs.staged(spark, folder, "account", "wall", "plan", "details", "details_is_object", types=[SIGN_UP, PLAN_CHANGE])
     return plan_mix.plan_transitions(bronze.plan_change(parsed), bronze.signup(parsed))
 
 
@@ -143,20 +144,20 @@ def signups_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_plan_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Plan changes of accounts that never signed up."""
-    parsed = inputs.parsed(spark, folder)
+    parsed = inputs.staged(spark, folder, "account", "level", "wall", "details", "details_is_object", types=[SIGN_UP, PLAN_CHANGE])
     return plan_mix.orphan_plan_changes(bronze.plan_change(parsed), bronze.signup(parsed))
 
 
 def current_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's plan in effect at the end of the log and when it was set."""
-    parsed = inputs.parsed(spark, folder)
+    parsed = inputs.staged(spark, folder, "account", "wall", "plan", "details", "details_is_object", types=None)
     end = parsed.agg(F.max("wall")).scalar()
     return plan_mix.current_plan(bronze.signup(parsed), bronze.plan_change(parsed), end)
 
 
 def plan_at_churn(spark: SparkSession, folder: str) -> DataFrame:
     """The plan each account was on at each of its churn events."""
-    parsed = inputs.parsed(spark, folder)
+    parsed = inputs.staged(spark, folder, "account", "wall", "plan", "details", "details_is_object")
     return plan_mix.plan_at_churn(churn.churn_event(bronze.login(parsed)), bronze.signup(parsed),
                                   bronze.plan_change(parsed))
 
@@ -168,7 +169,7 @@ def churn_by_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def plan_mix_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct active accounts per warehouse month and plan at their logins."""
-    parsed = inputs.parsed(spark, folder)
+    parsed = inputs.staged(spark, folder, "account", "wall", "plan", "details", "details_is_object")
     return plan_mix.plan_mix_monthly(bronze.login(parsed), bronze.signup(parsed), bronze.plan_change(parsed))
 
 
@@ -176,7 +177,7 @@ def plan_mix_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def province_report(spark: SparkSession, folder: str, year: int = 2019) -> DataFrame:
     """Signups and never-churned accounts per province for one signup year."""
-    parsed = inputs.parsed(spark, folder)
+    parsed = inputs.staged(spark, folder, "account", "wall", "address", types=[SIGN_UP, LOGIN])
     by_year = geography.province_by_year(geography.user_location(bronze.signup(parsed)),
                                          churn.churn_event(bronze.login(parsed)))
     return geography.province_report(by_year, year)
@@ -189,7 +190,7 @@ def province_parse_compare(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_by_province_month(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct churned accounts per warehouse month and province of first signup."""
-    parsed = inputs.parsed(spark, folder)
+    parsed = inputs.staged(spark, folder, "account", "wall", "address", types=[SIGN_UP, LOGIN])
     return geography.churn_by_province_month(churn.churn_event(bronze.login(parsed)),
                                              geography.user_location(bronze.signup(parsed)))
 
@@ -248,7 +249,7 @@ def event_time_forms(spark: SparkSession, folder: str) -> DataFrame:
 
 def assumption_checks(spark: SparkSession, folder: str) -> DataFrame:
     """How often the data breaks each assumption of the analyses."""
-    parsed = inputs.parsed(spark, folder)
+    parsed = inputs.staged(spark, folder, "account", "wall", "address", "details", "details_is_object")
     login = bronze.login(parsed)
     return quality.assumption_checks(bronze.signup(parsed), login, bronze.plan_change(parsed),
                                      churn.churn_event(login))
@@ -256,7 +257,7 @@ def assumption_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Churn risk of accounts active in the 90 days before the last judged month."""
-    parsed = inputs.parsed(spark, folder)
+    parsed = inputs.staged(spark, folder, "account", "wall", types=[SIGN_UP, LOGIN])
     return risk.churn_risk_scores(bronze.login(parsed), bronze.signup(parsed))
 
 
@@ -267,5 +268,5 @@ def login_client_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_by_cohort_month(spark: SparkSession, folder: str) -> DataFrame:
     """When each signup cohort churns: churned accounts by months since signup month."""
-    parsed = inputs.parsed(spark, folder)
+    parsed = inputs.staged(spark, folder, "account", "wall", types=[SIGN_UP, LOGIN])
     return activity.churn_by_cohort_month(bronze.signup(parsed), churn.churn_event(bronze.login(parsed)))

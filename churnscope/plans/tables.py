@@ -31,6 +31,16 @@ class TableStore:
         where = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
+    @classmethod
+    def lasting(cls, spark: SparkSession, database: str) -> TableStore:
+        """The database of this name, made under the shared folder if the catalog has none.
+
+        With a lasting catalog its tables outlive the session.
+        """
+        if spark.catalog.databaseExists(database):
+            return cls(spark, database)
+        return cls(spark, database, new_work_location(spark, database))
+
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> TableStore:
         """A new database for one run, located under the shared folder."""
@@ -138,15 +148,3 @@ def stage_to_folder(spark: SparkSession, df: DataFrame, purpose: str,
         writer = writer.partitionBy(*cols)
     writer.parquet(path)
     return spark.read.parquet(path)
-
-
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a frame over all cores when it arrives in fewer partitions.
-
-    Landed logs normally come as many files; a log catalogued as a few large
-    single-row-group files would otherwise parse its JSON on a few cores.
-    """
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df

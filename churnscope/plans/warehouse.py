@@ -12,12 +12,15 @@ were. The dashboard reports then read the published tables.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.functions.evaluation import computed_once
 from churnscope.operators import bronze, churn, geography, plan_mix, quality
 from churnscope.plans import inputs
-from churnscope.plans.tables import STAGING_SUFFIX, TableStore, spread
+from churnscope.plans.tables import STAGING_SUFFIX, TableStore
 from churnscope.session import new_work_location
 from churnscope.sources.events import NOT_JSON, field_texts, ingest, parse_lines, quarantine
 from churnscope.sources.lines import LINE_COLUMNS
@@ -32,12 +35,11 @@ QUARANTINE_TABLE = "quarantine"
 def build_warehouse(store: TableStore, lines: DataFrame, gap_days: int = churn.DEFAULT_GAP_DAYS) -> None:
     """Stage all warehouse tables from ``lines``, then publish them together.
 
-    Lines are parsed once into a staging events table partitioned by event
-    type, so each bronze build reads only its own type; the raw, bronze,
-    silver and gold tables are all built from staged tables, and the events
-    staging table, made by this run, is dropped once they are published.
+    Lines are parsed once into a staging events table; the raw, bronze, silver
+    and gold tables are all built from staged tables, and the events staging
+    table, made by this run, is dropped once they are published.
     """
-    every = store.stage("events", parse_lines(spread(store.spark, lines)), partition_by=["log_type"])
+    every = store.stage("events", parse_lines(lines))
     valid = every.where(F.col("problem").isNull())
     bronze_tables = store.stage_many({
         QUARANTINE_TABLE: every.where(F.col("problem") == NOT_JSON)
@@ -56,9 +58,14 @@ def build_warehouse(store: TableStore, lines: DataFrame, gap_days: int = churn.D
     store.drop("events" + STAGING_SUFFIX)
 
 
+def warehouse_of(spark: SparkSession, folder: str) -> TableStore:
+    """The lasting warehouse of a landed log: one database per folder."""
+    return TableStore.lasting(spark, f"warehouse_{zlib.crc32(folder.rstrip('/').encode()):08x}")
+
+
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the seven warehouse tables; one row per table with its row count."""
-    store = TableStore.fresh(spark, "warehouse")
+    """Rebuild the seven tables of the folder's warehouse; one row per table with its row count."""
+    store = warehouse_of(spark, folder)
     build_warehouse(store, inputs.lines(spark, folder))
     return store.row_counts(WAREHOUSE_TABLES)
 
@@ -80,9 +87,13 @@ def dashboard_reports_from(store: TableStore) -> DataFrame:
 
 
 def dashboard_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh the warehouse, then compute and save the dashboard reports from it."""
-    store = TableStore.fresh(spark, "warehouse")
-    build_warehouse(store, inputs.lines(spark, folder))
+    """Compute and save the dashboard reports from the folder's last published refresh.
+
+    The warehouse is refreshed first only where it has never been.
+    """
+    store = warehouse_of(spark, folder)
+    if not all(store.exists(name) for name in WAREHOUSE_TABLES):
+        build_warehouse(store, inputs.lines(spark, folder))
     return dashboard_reports_from(store)
 
 
@@ -158,22 +169,36 @@ def line_validation(spark: SparkSession, folder: str) -> DataFrame:
     return _publish_one(spark, "line_validation", quality.line_validation(inputs.lines(spark, folder)))
 
 
+def column_names(fields: list[str]) -> dict[str, str]:
+    """A column name per field; of fields that differ only in case, later ones get a number."""
+    names, taken = {}, {"source_file", "line_no", "log_type", "folder"}
+    for field in sorted(fields):
+        name, number = field, 2
+        while name.lower() in taken:
+            name, number = f"{field}_{number}", number + 1
+        taken.add(name.lower())
+        names[field] = name
+    return names
+
+
 def write_events_by_type(spark: SparkSession, events: DataFrame, path: str) -> DataFrame:
     """Write each event type's events into its own folder under ``path``.
 
     Every top-level field seen in the log becomes a text column; the set of
     field names is collected first (it is bounded by the log's schema, not by
-    its size). Folders are ``log_type=<exact text>``, with Spark's default
-    partition name for a missing type. Returns events written per folder.
+    its size). Folders are ``folder=is <exact text>``, and ``folder=none`` for
+    a missing type, so that an empty text has its own. Returns events written
+    per folder.
     """
-    texts = events.select("source_file", "line_no", field_texts("raw").alias("m"))
-    names = sorted(r[0] for r in texts.select(F.explode(F.map_keys("m"))).distinct().collect())
-    columns = [F.col("m")[name].alias(name) for name in names if name != "log_type"]
-    (texts.select("source_file", "line_no", F.col("m")["log_type"].alias("log_type"), *columns)
-     .write.mode("errorifexists").partitionBy("log_type").parquet(path))
-    written = (spark.read.option("basePath", path).parquet(path)
-               .select(F.col("log_type").cast("string").alias("log_type")))
-    return written.groupBy("log_type").agg(F.count("*").alias("events"))
+    texts = computed_once(events, m=field_texts("raw"))
+    fields = [r[0] for r in texts.select(F.explode(F.map_keys("m"))).distinct().collect()]
+    columns = [F.element_at("m", F.lit(field)).alias(name)
+               for field, name in column_names([f for f in fields if f != "log_type"]).items()]
+    log_type = F.element_at("m", F.lit("log_type"))
+    folder = F.coalesce(F.concat(F.lit("is "), log_type), F.lit("none"))
+    (texts.select("source_file", "line_no", log_type.alias("log_type"), *columns, folder.alias("folder"))
+     .write.mode("errorifexists").partitionBy("folder").parquet(path))
+    return spark.read.parquet(path).groupBy("log_type").agg(F.count("*").alias("events"))
 
 
 def events_by_type_write(spark: SparkSession, folder: str) -> DataFrame:

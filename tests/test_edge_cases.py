@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from churnscope.functions.address import exploration_province, warehouse_province
 from churnscope.functions.timefmt import days_floored, days_truncated, utc_time, wall_time, warehouse_month
 from churnscope.operators import bronze, churn, profiling, quality
+from churnscope.plans.warehouse import write_events_by_type
+from churnscope.session import new_work_location
 from churnscope.sources.events import ingest, line_problem, parse_lines, quarantine
 from tests.helpers import make_lines, parsed_events, rows, ts
 
@@ -146,11 +148,40 @@ def test_results_do_not_depend_on_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
-def test_both_validity_checks_agree(spark, sf_small):
-    from churnscope.plans import inputs
+def test_a_line_holds_exactly_one_json_object(spark):
+    good = ['{"a":1}', "{}", ' {"a":"]x"} ', '{"a":{"b":[1]}}', '{"a":1,"a":2}']
+    bad = ['{"a":1} {"b":2}', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1} x }', "{'a':1}", '{"a":NaN}', '{"a":1,}',
+           "null", "[ ]", '[{"a":1}]', "5", '"x"', '{"a":1']
+    lines = make_lines(spark, {"f": good + bad})
+    expected = [None] * len(good) + ["not_json"] * len(bad)
+    assert [r.problem for r in parse_lines(lines).orderBy("line_no").collect()] == expected
+    assert [r.p for r in lines.orderBy("line_no").select(line_problem("raw").alias("p")).collect()] == expected
 
-    extra = make_lines(spark, {"odd": ODD + ['{"a":1} trailing', '{"a":1}{"b":2}', "null", "  [ ]  "]})
-    for lines in (extra, inputs.lines(spark, sf_small)):
-        by_keys = lines.select("source_file", "line_no", line_problem("raw").alias("problem"))
-        by_parse = parse_lines(lines).select("source_file", "line_no", "problem")
-        assert by_keys.exceptAll(by_parse).isEmpty() and by_parse.exceptAll(by_keys).isEmpty()
+
+def test_object_text_stays_as_written(spark):
+    text = '{ "ip" : "1} \\"x", "c": {"d": 1} }'
+    lines = make_lines(spark, {"f": ['{"log_type":"LOGIN","details": ' + text + ' , "account":"a"}']})
+    assert bronze.login(parsed_events(lines)).first().details == text
+    assert profiling.details_shapes(ingest(lines)).first().max_chars == len(text)
+
+
+def test_a_repeated_key_counts_once_per_event(spark):
+    lines = make_lines(spark, {"f": ['{"a":1,"a":2}', '{"a":null}', '{"b":null}']})
+    assert rows(profiling.file_profile(lines)) == [("f", "a", 1), ("f", "b", 0)]
+
+
+def test_events_by_type_keeps_empty_types_and_keys_that_differ_in_case(spark):
+    lines = make_lines(spark, {"f": ['{"log_type":"","Plan":"x","plan":"y"}', '{"a":1}', '{"log_type":"LOGIN"}']})
+    path = new_work_location(spark, "test-types")
+    assert rows(write_events_by_type(spark, lines, path)) == [("", 1), ("LOGIN", 1), (None, 1)]
+    written = spark.read.parquet(path).where("log_type = ''").first()
+    assert (written["Plan"], written["plan_2"]) == ("x", "y")
+
+
+def test_logins_without_an_account_follow_each_other(spark):
+    lines = make_lines(spark, {"f": [
+        '{"log_type":"LOGIN","date":"2019-01-01T00:00:00Z"}', '{"log_type":"LOGIN","date":"2019-01-05T00:00:00Z"}',
+        '{"log_type":"LOGIN","date":"2019-06-01T00:00:00Z","account":"a"}']})
+    login = bronze.login(parsed_events(lines))
+    assert rows(churn.churn_event(login)) == [(None, ts("2019-01-05 00:00"))]
+    assert (None, ts("2019-01-01 00:00"), ts("2019-01-05 00:00"), 345600) in rows(churn.next_login(login))

@@ -4,7 +4,7 @@ import contextlib
 import io
 
 from churnscope.operators import bronze, churn, geography
-from churnscope.plans import inputs
+from churnscope.plans import inputs, reports
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -26,18 +26,25 @@ def test_core_plans_have_no_python(spark, sf_small):
         assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_churn_windows_never_partition_logins_by_account_alone(spark, sf_small):
+def test_churn_windows_see_one_row_per_account_and_day(spark, sf_small):
     plan = _plan(churn.churn_event(bronze.login(inputs.parsed(spark, sf_small))))
-    windows = [line for line in plan.splitlines() if line.startswith("Arguments: [lead(")]
-    assert len(windows) == 2
-    per_row = [w for w in windows if "next_in_bucket" in w]
-    assert per_row and all("bucket" in w.split("], [")[1] for w in per_row)
+    assert "Join" not in plan
+    assert plan.index("partial_min(date") < plan.index("lead(first")
 
 
-def test_staged_scans_prune_columns_and_partitions(spark, sf_small):
-    plan = _plan(churn.churn_event(bronze.login(inputs.parsed(spark, sf_small))))
+def test_single_branch_reports_parse_once_and_write_nothing(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(inputs, "stage_to_folder", None)
+    for report in (reports.monthly_active_accounts, reports.daily_active_accounts, reports.log_types, reports.plan_signups,
+                   reports.login_client_mix, reports.events_inferred, reports.signups_by_month):
+        plan = _plan(report(spark, sf_small))
+        operators = plan[plan.index("\n(1) "):]
+        # One parse for each of the two line tables at most.
+        assert 1 <= operators.count("from_json(ArrayType") <= 2
+
+
+def test_staged_scans_hold_only_what_the_report_uses(spark, sf_small):
+    plan = _plan(churn.churn_event(inputs.login_times(spark, sf_small)))
     schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema:")]
     assert schemas and all("raw" not in s and "details" not in s for s in schemas)
     partition_filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters:")]
     assert partition_filters and all("= LOGIN)" in line for line in partition_filters)
-    assert "PushedFilters: [IsNull(problem)" in plan
