@@ -167,6 +167,21 @@ def monthly_churn_count(churn: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_last("month")))
 
 
+def churn_reasons_by_level(login: DataFrame, churn: DataFrame) -> DataFrame:
+    """Per warehouse month and log level: logins, accounts that churned after one, and the share of logins before churn.
+
+    Logins are distinct (account, time) pairs; those without either are left
+    out. An account with several levels at one instant counts under each.
+    """
+    pairs = login.where(F.col("account").isNotNull() & F.col("date").isNotNull()).select("account", "date", "level").distinct()
+    left = churn.select("account", F.col("churn_date").alias("date"), F.lit(True).alias("churned"))
+    return (pairs.join(left, ["account", "date"], "left")
+            .groupBy(warehouse_month("date").alias("month"), "level")
+            .agg(F.count("*").alias("logins"),
+                 F.count_distinct(F.when(F.col("churned"), F.col("account"))).alias("churned_accounts"),
+                 (F.count("churned") / F.count("*")).alias("churn_share")))
+
+
 def monthly_active_accounts(login: DataFrame) -> DataFrame:
     """Distinct logged-in accounts per warehouse month (NULL dates form a NULL month)."""
     return (login.groupBy(warehouse_month("date").alias("month"))

@@ -43,6 +43,12 @@ def monthly_churn_rate(spark: SparkSession, folder: str) -> DataFrame:
                                     churn.monthly_churn_count(churn.churn_event(login)))
 
 
+def churn_reasons_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn by the log level of the last login before it, to see whether service warnings drive accounts away."""
+    login = bronze.login(inputs.staged(spark, folder, "account", "wall", "level", types=[LOGIN]))
+    return churn.churn_reasons_by_level(login, churn.churn_event(login))
+
+
 def reactivations(spark: SparkSession, folder: str) -> DataFrame:
     """Churn events followed by a later login: the return and the days away."""
     return churn.reactivations(inputs.login_times(spark, folder))
