@@ -32,6 +32,9 @@ BLANK, NOT_JSON = "blank", "not_json"
 # Strict JSON: the parser would otherwise take single quotes and NaN.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Follows each line when it is parsed, to prove that the parser got to its end.
+END_OF_LINE = "<end of line>"
+
 DETAILS_OBJECT = r'"details"\s*:\s*\{'
 # The text of a details object as written, with objects inside it one level deep.
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
@@ -58,16 +61,19 @@ def ends_with_brace(raw: Column | str = "raw") -> Column:
 
 
 def one_object(raw: Column | str, schema: str) -> Column:
-    """An array that holds the line's object and a null, if the line is exactly one JSON object.
+    """An array that holds the line's object and an end mark, if the line is exactly one JSON object.
 
     The line becomes the first item of a JSON array, so text after the object,
     a second object or an unfinished one breaks the array or changes its size.
+    A line that closes the array itself hides the end mark. ``schema`` is a
+    struct with a text field ``log_type``, which holds the mark.
     """
-    return F.from_json(F.concat(F.lit("["), _c(raw), F.lit(",null]")), f"array<{schema}>", JSON_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), _c(raw), F.lit(f',{{"log_type":"{END_OF_LINE}"}}]')), f"array<{schema}>", JSON_OPTIONS)
 
 
 def _problem(raw: Column, items: Column) -> Column:
-    is_object = (F.size(items) == 2) & F.get(items, F.lit(0)).isNotNull() & ends_with_brace(raw)
+    is_object = ((F.size(items) == 2) & F.get(items, F.lit(0)).isNotNull() & ends_with_brace(raw)
+                 & (F.get(items, F.lit(1))["log_type"] == END_OF_LINE))
     return F.when(is_blank(raw), F.lit(BLANK)).when(~F.coalesce(is_object, F.lit(False)), F.lit(NOT_JSON))
 
 

@@ -151,7 +151,7 @@ def test_results_do_not_depend_on_session_time_zone(spark):
 def test_a_line_holds_exactly_one_json_object(spark):
     good = ['{"a":1}', "{}", ' {"a":"]x"} ', '{"a":{"b":[1]}}', '{"a":1,"a":2}']
     bad = ['{"a":1} {"b":2}', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1} x }', "{'a':1}", '{"a":NaN}', '{"a":1,}',
-           "null", "[ ]", '[{"a":1}]', "5", '"x"', '{"a":1']
+           "null", '{"a":1},null] }', "[ ]", '[{"a":1}]', "5", '"x"', '{"a":1']
     lines = make_lines(spark, {"f": good + bad})
     expected = [None] * len(good) + ["not_json"] * len(bad)
     assert [r.problem for r in parse_lines(lines).orderBy("line_no").collect()] == expected
