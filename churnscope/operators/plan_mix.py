@@ -9,14 +9,17 @@ then to the greater text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.timefmt import (
-    EPOCH_TEXT, days_floored, days_truncated, month_start, time_bucket, utc_time, warehouse_month)
+    EPOCH_TEXT, add_days, days_floored, days_truncated, month_start, time_bucket, utc_time, warehouse_month)
 from churnscope.sources.events import plan_details
 
 SIGNUP_RANK, CHANGE_RANK = 0, 1
+PLANS_BY_PRICE = ("TRIAL", "BASIC", "STANDARD", "PREMIUM", "ENTERPRISE")
 DEFAULT_BUCKET_SECONDS = 3600
 
 
@@ -91,6 +94,26 @@ def plan_transition_matrix(plan_change: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("changes"), F.count_distinct("account").alias("accounts")))
 
 
+def plan_downgrades(plan_change: DataFrame, churn: DataFrame, plans: Sequence[str] = PLANS_BY_PRICE, days: int = 30) -> DataFrame:
+    """Changes to a cheaper plan per warehouse month, and the accounts that churned within ``days`` after one.
+
+    ``plans`` are ordered from cheapest to dearest; changes from or to others
+    are left out. An account's churn events lie at least a churn gap apart, so
+    the list of them is short.
+    """
+    order = F.array(*[F.lit(plan) for plan in plans])
+    before, after = F.array_position(order, F.col("details_from")), F.array_position(order, F.col("details_to"))
+    changes = plan_change.where((after > 0) & (after < before)).select(
+        "account", F.coalesce("details_change_date", "date").alias("changed"))
+    silences = churn.groupBy("account").agg(F.collect_list("churn_date").alias("churn_dates"))
+    churned = F.exists("churn_dates", lambda date: date.between(F.col("changed"), add_days("changed", days)))
+    return (changes.join(silences, "account", "left")
+            .groupBy(warehouse_month("changed").alias("month"), "account")
+            .agg(F.count("*").alias("changes"), F.max(F.coalesce(churned, F.lit(False))).alias("churned"))
+            .groupBy("month").agg(F.sum("changes").alias("downgrades"), F.count("account").alias("accounts"),
+                                  F.count_if(F.col("churned")).alias("churned_accounts")))
+
+
 def signups_by_month(signup: DataFrame) -> DataFrame:
     """Signup rows and distinct accounts per warehouse month and exact plan."""
     return (signup.groupBy(warehouse_month("date").alias("month"), "plan")

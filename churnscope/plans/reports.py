@@ -148,6 +148,11 @@ def signups_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return plan_mix.signups_by_month(inputs.signup(spark, folder))
 
 
+def plan_downgrades(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes to a cheaper plan per month, and how many of those accounts left soon after."""
+    return plan_mix.plan_downgrades(inputs.plan_change(spark, folder), churn.churn_event(inputs.login_times(spark, folder)))
+
+
 def orphan_plan_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Plan changes of accounts that never signed up."""
     parsed = inputs.staged(spark, folder, "account", "level", "wall", "details", "details_is_object", types=[SIGN_UP, PLAN_CHANGE])
