@@ -1,12 +1,13 @@
-"""Removing passages that repeat across documents, by content-defined chunks of lines.
-
-A *line* is a run of text up to the end of a sentence or a newline. A rolling
-hash over the hashes of two neighbouring lines decides where chunks end, so the
-same passage is cut alike wherever it stands: every line ends a chunk unless
-its rolling hash is larger than those on both sides, which leaves chunks of one
-or two lines. Of the chunks that occur more than once the first occurrence
-stays. Another occurrence is removed once its text equals the first one's, byte
-by byte, and if it belongs to a run of such chunks long enough to be a passage.
+"""Removing passages that repeat across documents, by anchors that their own words choose.
+
+Texts are compared word by word, whatever white space, blank lines included,
+stands between the words. Of each few neighbouring words the one with the
+smallest hash begins an *anchor*, a short run of words. The same passage has the
+same anchors wherever it stands, also in the middle of a sentence, and every
+passage long enough to go has one. Of the anchors that occur more than once the
+first occurrence stays. Another occurrence is removed once its words equal the
+first one's, with the equal words around it, and if it belongs to a run of such
+words long enough to be a passage.
 """
 
 from __future__ import annotations
@@ -14,14 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnscope.llm.frames import WORD, read_documents
+from churnscope.llm.frames import read_documents
 from churnscope.plans.tables import stage_to_folder
 
-# What ends a line. The lines of a text join up to the text.
-LINE_ENDS = ("\n", ". ", "! ", "? ", "\u3002")
-# Marks the cuts. It is no character, and a text from which a passage is removed loses any it has.
-CUT = "\uffff"
-LINE_END = " \t\r\n"
+# What stands between words: white space, and the full stop of scripts without spaces.
+GAP = " \t\n\x0b\x0c\r\u3002"
 # Repeated runs of fewer words stay: they are phrases, not passages.
 MIN_WORDS = 16
 # Bits of the map of repeated hashes, which is broadcast: 16 MB at most.
@@ -29,12 +27,14 @@ MAP_BITS = 1 << 27
 SHARE_BITS = 1 << 15
 
 
-def text_lines(text: Column) -> Column:
-    """The lines of a text; a null or empty one has one empty line."""
-    text = F.coalesce(text, F.lit(""))
-    for end in LINE_ENDS:
-        text = F.replace(text, F.lit(end), F.lit(end + CUT))
-    return F.split(text, CUT)
+def text_words(text: Column) -> Column:
+    """The words of a text, each with the gap after it; they join up to the text. A gap at the start is a word of its own."""
+    return F.split(F.coalesce(text, F.lit("")), f"(?<=[{GAP}])(?=[^{GAP}])")
+
+
+def bare_words(text: Column) -> Column:
+    """The same words without their gaps."""
+    return F.split(F.rtrim(F.coalesce(text, F.lit("")), F.lit(GAP)), f"[{GAP}]+")
 
 
 def document_key() -> Column:
@@ -46,40 +46,52 @@ def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are evaluated once per row.
 
     The optimizer may copy a column's expression into the functions that read
-    it, which run once per line. It does not look through a generator.
+    it, which run once per word. It does not look through a generator.
     """
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
-def line_chunks(docs: DataFrame) -> DataFrame:
-    """One row per chunk: document, first (line), count (of lines), hash and chunk, its text without spaces at line ends.
+def anchor_window(min_words: int) -> tuple[int, int]:
+    """Of how many neighbouring words one begins an anchor, and the words of an anchor.
+
+    Together they fit into ``min_words`` words, so each such run holds an
+    anchor, and neighbouring anchors of a longer run leave no word between them.
+    """
+    return min_words // 2, min_words - min_words // 2 + 1
+
+
+def anchors(docs: DataFrame, min_words: int, with_text: bool = False) -> DataFrame:
+    """One row per anchor: document, first (word) and hash.
 
-    Work grows with the number of lines, however many one document has: arrays
-    are only read by position, and only finished chunks are exploded.
+    With text also its words (chunk) and as many around it as may lie between
+    it and the end of a passage: before, from the last one backwards, and after.
+    Work grows with the number of words, however many one document has.
     """
-    lines = computed_once(docs.select(document_key().alias("document"), "text"), whole=text_lines(F.col("text"))).drop("text")
-    lines = computed_once(lines, lines=F.transform("whole", lambda line: F.rtrim(line, F.lit(LINE_END))),
-                          breaks=F.transform("whole", lambda line: F.contains(line, F.lit("\n")))).drop("whole")
-    hashed = computed_once(lines, hashes=F.transform("lines", lambda line: F.xxhash64(line)))
-    rolled = computed_once(hashed, rolled=F.transform("hashes", lambda this, i: F.when(
-        F.get("breaks", i - 1), F.xxhash64(this)).otherwise(F.xxhash64(this, F.get("hashes", i - 1)))))
-
-    def ends(i: Column) -> Column:
-        """Whether line i ends a chunk: all do but the peaks, of which no two are neighbours."""
-        this = F.get("rolled", i)
-        after_break = (i == 0) | F.get("breaks", i - 1)
-        return ~((i < F.size("rolled") - 1) & ~F.get("breaks", i) & (this > F.get("rolled", i + 1))
-                 & (after_break | (this > F.get("rolled", i - 1))))
-
-    marked = computed_once(rolled, ends=F.transform("rolled", lambda _, i: ends(i)))
-    begins = F.filter(F.sequence(F.lit(0), F.size("ends") - 1), lambda i: (i == 0) | F.get("ends", i - 1))
-    chunks = F.transform(begins, lambda i: F.struct(
-        i.alias("first"), F.when(F.get("ends", i), 1).otherwise(2).alias("count"),
-        F.when(F.get("ends", i), F.xxhash64(F.get("hashes", i))).otherwise(
-            F.xxhash64(F.get("hashes", i), F.get("hashes", i + 1))).alias("hash"),
-        F.when(F.get("ends", i), F.get("lines", i)).otherwise(
-            F.concat_ws("\n", F.get("lines", i), F.get("lines", i + 1))).alias("chunk")))
-    return marked.where(F.size("ends") > 0).select("document", F.explode(chunks).alias("c")).select("document", "c.*").where("chunk <> ''")
+    window, size = anchor_window(min_words)
+    words = computed_once(docs.select(document_key().alias("document"), "text"), words=bare_words(F.col("text"))).drop("text")
+    # The hash decides; of equal words the first one does.
+    least = computed_once(words.where(F.size("words") >= min_words), least=F.transform(
+        "words", lambda word, i: F.shiftleft(F.xxhash64(word), 32).bitwiseOR(i.cast("long"))))
+    span = 1
+    while span < window:
+        step = min(span, window - span)
+        least = computed_once(least.withColumnRenamed("least", "_least"), least=F.transform(
+            "_least", lambda this, i: F.least(this, F.get("_least", i + step)))).drop("_least")
+        span += step
+    chosen = F.array_distinct(F.slice("least", 1, F.size("least") - (min_words - 1)))
+    chosen = computed_once(least, chosen=F.transform(chosen, lambda x: x.bitwiseAND(F.lit((1 << 32) - 1)).cast("int"))).drop("least")
+
+    def joined(words: Column) -> Column:
+        return F.concat_ws(" ", words)
+
+    def described(i: Column) -> Column:
+        own = F.slice("words", i + 1, size)
+        low = F.greatest(i - (window - 1), F.lit(0))
+        text = [joined(own).alias("chunk"), joined(F.reverse(F.slice("words", low + 1, i - low))).alias("before"),
+                joined(F.slice("words", i + 1 + size, window - 1)).alias("after")]
+        return F.struct(i.alias("first"), F.xxhash64(own).alias("hash"), *text * with_text)
+
+    return chosen.select("document", F.inline(F.transform("chosen", described)))
 
 
 def _bit(hash_: Column) -> tuple[Column, Column]:
@@ -103,32 +115,40 @@ def may_repeat(chunks: DataFrame, bitmap: DataFrame) -> DataFrame:
             .where(byte.bitwiseAND(mask) != 0).drop("share", "bits"))
 
 
+def equal_words(one: Column, other: Column) -> Column:
+    """How many words two strings of words have in common before they first differ."""
+    equal = F.zip_with(F.split(one, " "), F.split(other, " "), lambda a, b: a.eqNullSafe(b) & (a != ""))
+    differs = F.array_position(equal, False).cast("int")
+    return F.when(differs > 0, differs - 1).otherwise(F.size(equal))
+
+
 def repeated_runs(spark: SparkSession, docs: DataFrame, min_words: int) -> DataFrame:
-    """The runs of repeated lines with at least ``min_words`` words: document, low, high (not included) and words.
+    """The runs of at least ``min_words`` repeated words: document, low, high (not included) and words.
 
-    The first pass hashes chunks and counts the hashes. The second one reads
-    the text of chunks that may repeat and compares it with the text of the
-    chunk's first occurrence, that of the smallest doc_id. A chunk found in a
+    The first pass hashes anchors and counts the hashes. The second one reads
+    the text of anchors that may repeat and compares it with the text of the
+    anchor's first occurrence, that of the smallest doc_id. An anchor found in a
     large share of all documents is counted before it is shuffled, and its
     comparison is a join with one row, which adaptive execution can split.
     """
-    counts = line_chunks(docs).groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
+    counts = anchors(docs, min_words).groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
     bitmap = stage_to_folder(spark, repeated_map(counts), "repeated-map")
-    likely = stage_to_folder(spark, may_repeat(line_chunks(docs), bitmap), "repeated-chunks")
+    likely = stage_to_folder(spark, may_repeat(anchors(docs, min_words, with_text=True), bitmap), "repeated-anchors")
     place = F.struct("document", "first")
-    firsts = likely.groupBy("hash").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n")
+    firsts = likely.groupBy("hash").agg(F.min(F.struct("document", "first", "chunk", "before", "after")).alias("origin"),
+                                        F.count("*").alias("n")).where("n > 1").drop("n")
     firsts = stage_to_folder(spark, firsts, "first-places")
-    origin = likely.join(firsts, "hash").where(place == F.col("origin")).select(
-        "hash", "origin", F.col("chunk").alias("origin_chunk")).distinct()
-    same = likely.join(origin, "hash").where((F.col("chunk") == F.col("origin_chunk")) & (place != F.col("origin")))
-    ranges = same.select("document", F.col("first").alias("low"), (F.col("first") + F.col("count")).alias("high"),
-                         F.regexp_count("chunk", F.lit(WORD)).alias("words")).distinct()
-    # Neighbouring ranges of a document form one run.
-    before = Window.partitionBy("document").orderBy("low")
-    begins = (F.col("low") > F.coalesce(F.lag("high").over(before), F.lit(-1))).cast("int")
-    runs = ranges.withColumn("begins", begins).withColumn("run", F.sum("begins").over(before))
-    return (runs.groupBy("document", "run").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("words").alias("words"))
-            .where(F.col("words") >= min_words).drop("run"))
+    same = likely.join(firsts, "hash").where((F.col("chunk") == F.col("origin.chunk")) & (
+        place != F.struct("origin.document", "origin.first")))
+    ranges = same.select("document", (F.col("first") - equal_words(F.col("before"), F.col("origin.before"))).alias("low"),
+                         (F.col("first") + anchor_window(min_words)[1] + equal_words(F.col("after"), F.col("origin.after"))).alias("high")).distinct()
+    # Ranges of a document that meet or overlap form one run.
+    before = Window.partitionBy("document").orderBy("low", "high")
+    reached = F.max("high").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    runs = ranges.withColumn("begins", (F.col("low") > F.coalesce(reached, F.lit(-1))).cast("int")).withColumn(
+        "run", F.sum("begins").over(before))
+    runs = runs.groupBy("document", "run").agg(F.min("low").alias("low"), F.max("high").alias("high")).drop("run")
+    return runs.withColumn("words", (F.col("high") - F.col("low")).cast("long")).where(F.col("words") >= min_words)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -144,12 +164,12 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: i
     runs = runs.withColumn("gap", gap).groupBy("document").agg(
         F.sort_array(F.collect_list(F.struct("low", "gap", (F.col("high") - F.col("low")).alias("count")))).alias("_runs"),
         F.sum("words").alias("_words"))
-    # One flag per line up to the last run: true where the line goes.
+    # One flag per word up to the last run: true where the word goes.
     flags = F.flatten(F.transform("_runs", lambda run: F.concat(
         F.array_repeat(F.lit(False), run["gap"]), F.array_repeat(F.lit(True), run["count"]))))
     runs = stage_to_folder(spark, runs.select(F.col("document").alias("_found"), "_words", flags.alias("_gone")), "repeated-runs")
     joined = docs.withColumn("_document", document_key()).join(runs, F.col("_document") == F.col("_found"), "left")
-    kept = F.array_join(F.filter(text_lines(F.col("text")), lambda line, i: ~F.coalesce(F.get("_gone", i), F.lit(False))), "")
+    kept = F.array_join(F.filter(text_words(F.col("text")), lambda word, i: ~F.coalesce(F.get("_gone", i), F.lit(False))), "")
     text = F.when(F.col("_gone").isNotNull(), kept).otherwise(F.col("text")).alias("text")
     return joined.select(*[text if c == "text" else F.col(f"`{c}`") for c in docs.columns],
                          F.coalesce("_words", F.lit(0)).alias("removed_words"))

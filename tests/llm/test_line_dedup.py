@@ -24,8 +24,19 @@ def test_passages_go_wherever_they_stand(spark):
     assert all(found[i] == texts[i] for i in range(30))
     assert all(passages[i % 30] not in found[i] for i in range(30, 90))
     assert all(part in found[i] for i in own for part in own[i])
-    # Between newlines a passage goes whole; inside a line up to two lines at each end may stay.
-    assert all(len(found[i].split()) <= (48 if i < 60 and i % 2 else 48 + 32) for i in range(30, 90))
+    assert all(len(found[i].split()) == 48 for i in range(30, 90))
+
+
+def test_passages_go_from_the_middle_of_sentences(spark):
+    """Two to four long sentences, with the words around them on the same line, go to the word."""
+    draw = random.Random(5)
+    long = [" ".join(" ".join(sentences(draw, 2)).replace(".", "").split()) + "." for _ in range(100)]
+    passages = [" ".join(long[4 * i:4 * i + 2 + i % 3]) for i in range(25)]
+    own = {i: [" ".join(sentences(draw, 3))[:-1], " ".join(sentences(draw, 3)).lower()] for i in range(50)}
+    texts = {i: f"{own[i][0]} {passages[i % 25]} {own[i][1]}" for i in own}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_passages(spark, docs).collect()}
+    assert all(found[i] == f"{own[i][0]} {own[i][1]}" for i in range(25, 50))
 
 
 def test_bitmap_holds_every_hash(spark):
@@ -35,10 +46,10 @@ def test_bitmap_holds_every_hash(spark):
     assert found >= set(range(0, 2000, 4)) and len(found) < 510
 
 
-def test_lines_join_up_to_the_text(spark, sf_small):
+def test_words_join_up_to_the_text(spark, sf_small):
     docs = read_documents(spark, sf_small).select("text").union(spark.createDataFrame(
         [("",), ("\n\n",), ("a. b!? c\r\n\n d",), ("3.14 . .",), ("。x\u0001",), ("a. b。c! d? ",)], "text string"))
-    assert docs.where(F.array_join(line_dedup.text_lines(F.col("text")), "") != F.col("text")).count() == 0
+    assert docs.where(F.array_join(line_dedup.text_words(F.col("text")), "") != F.col("text")).count() == 0
 
 
 def test_odd_rows(spark):
