@@ -21,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.llm.components import smallest_reachable
@@ -62,14 +62,16 @@ def text_fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np
     return out
 
 
-def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (the 64 bits as a long) of every row."""
+def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, key: Column | None = None) -> DataFrame:
+    """doc_id, fingerprint (the 64 bits as a long) and key (a long, null if not given) of every row."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces_of_batches(batches):
             prints = text_fingerprints(batch.column("text"), shingle_words).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints)], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints), batch.column("key")], ["doc_id", "fingerprint", "key"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(compute, "doc_id long, fingerprint long")
+    key = F.lit(None).cast("long") if key is None else key
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", key.alias("key")).mapInArrow(
+        compute, "doc_id long, fingerprint long, key long")
 
 
 def gray_rank(prints: np.ndarray) -> np.ndarray:
@@ -183,6 +185,14 @@ def close_links(spark: SparkSession, prints: DataFrame, bits: int = MAX_BITS,
     return found.unionByName(least.select(F.explode("met").alias("a"), F.array_min("met").alias("b")).where("a <> b"))
 
 
+def fingerprint_classes(spark: SparkSession, prints: DataFrame, bits: int) -> DataFrame:
+    """The distinct fingerprints with their other columns and class, the same for all that links connect."""
+    roots = smallest_reachable(spark, close_links(spark, prints, bits))
+    classes = prints.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        *prints.columns, F.coalesce("root", "fingerprint").alias("class"))
+    return stage_to_folder(spark, classes, "fingerprint-classes")
+
+
 def near_groups(spark: SparkSession, docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
     """One row per document: doc_id, fingerprint (16 hex digits) and component_id.
 
@@ -194,15 +204,26 @@ def near_groups(spark: SparkSession, docs: DataFrame, shingle_words: int = SHING
     """
     rows = stage_to_folder(spark, with_fingerprints(docs, shingle_words), "fingerprints")
     prints = stage_to_folder(spark, rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "distinct-fingerprints")
-    roots = smallest_reachable(spark, close_links(spark, prints, bits))
-    classes = prints.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("class"))
-    classes = stage_to_folder(spark, classes, "fingerprint-classes")
+    classes = fingerprint_classes(spark, prints, bits)
     ids = classes.groupBy("class").agg(F.min("least_id").alias("component_id"))
     return rows.join(classes.join(ids, "class").select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def one_of_each_group(spark: SparkSession, docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
+    """One row of each near-duplicate group, with all its columns: the one with the smallest doc_id.
+
+    Only texts make a group: rows without an id, or with the same one, stay
+    apart unless their texts are close. A null doc_id comes last.
+    """
+    keyed = stage_to_folder(spark, docs.withColumn("_key", F.monotonically_increasing_id()), "near-documents")
+    rows = with_fingerprints(keyed, shingle_words, F.col("_key"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fingerprint", "key")).alias("first")
+    prints = stage_to_folder(spark, rows.groupBy("fingerprint").agg(first), "distinct-fingerprints")
+    kept = fingerprint_classes(spark, prints, bits).groupBy("class").agg(F.min("first").alias("first"))
+    return keyed.join(kept.select(F.col("first.key").alias("_key")), "_key", "left_semi").select(*docs.columns)
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate groups of the whole documents table."""
     return near_groups(spark, read_documents(spark, folder))

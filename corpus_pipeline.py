@@ -12,7 +12,7 @@ return the columns of the documents table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.llm import line_dedup, mixing, packing, quality, simhash
@@ -32,12 +32,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest doc_id."""
-    groups = simhash.near_groups(spark, docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    chosen = docs.join(kept.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(F.col("_kept"))).drop("_kept")
-    # Rows that repeat an id are one document: the first by text stays.
-    first = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"), "text")
-    return chosen.withColumn("_row", F.row_number().over(first)).where("_row = 1").drop("_row")
+    return simhash.one_of_each_group(spark, docs)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
