@@ -39,6 +39,16 @@ def test_passages_go_from_the_middle_of_sentences(spark):
     assert all(found[i] == f"{own[i][0]} {own[i][1]}" for i in range(25, 50))
 
 
+def test_passages_of_short_lines_go_across_blank_ones(spark):
+    """No paragraph is long enough to be a passage by itself."""
+    draw = random.Random(7)
+    verse = "\n\n".join(sentences(draw, 6))
+    docs = spark.createDataFrame([(i, f"{sentences(draw, 1)[0]}\n\n{verse}\n\n{i} ends") for i in range(3)], "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.removed_words) for r in line_dedup.without_repeated_passages(spark, docs).collect()}
+    assert verse in found[0][0]
+    assert all(len(found[i][0].split()) == 10 and found[i][1] == 48 for i in (1, 2))
+
+
 def test_bitmap_holds_every_hash(spark):
     chunks = spark.range(2000).select(F.xxhash64("id").alias("hash"), "id")
     some = chunks.where("id % 4 = 0")
