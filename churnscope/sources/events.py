@@ -35,6 +35,7 @@ JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Follows each line when it is parsed, to prove that the parser got to its end.
 END_OF_LINE = "<end of line>"
 
+DETAILS_NAME = '"details"'
 DETAILS_OBJECT = r'"details"\s*:\s*\{'
 # The text of a details object as written, with objects inside it one level deep.
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
@@ -82,15 +83,35 @@ def line_problem(raw: Column | str = "raw") -> Column:
     return _problem(_c(raw), one_object(raw, "struct<log_type: string>"))
 
 
+def _details_repeated(raw: Column) -> Column:
+    """True when the line names ``details`` more than once, so that the first may not be the top-level one."""
+    around = F.length(F.substring_index(raw, DETAILS_NAME, 1)) + F.length(F.substring_index(raw, DETAILS_NAME, -1))
+    return around + len(DETAILS_NAME) != F.length(raw)
+
+
+def details_is_object(raw: Column | str, parsed: Column) -> Column:
+    """True when the top-level ``details`` is an object, given its parsed text."""
+    r = _c(raw)
+    found = F.try_variant_get(F.try_parse_json(r), "$.details", "variant")
+    # Only a line that repeats a key at one level has no variant.
+    kind = F.coalesce(F.schema_of_variant(found).startswith("OBJECT"), F.lit(True))
+    braced = F.coalesce(parsed.startswith("{"), F.lit(False)) & r.rlike(DETAILS_OBJECT)
+    return F.when(braced & _details_repeated(r), kind).otherwise(braced)
+
+
 def details_text(raw: Column | str, parsed: Column) -> Column:
-    """The ``details`` text: an object as written, anything else as parsed.
+    """The text of the top-level ``details``: an object as written, anything else as parsed.
 
-    An object with objects more than one level inside it comes without the
-    white space between its parts.
+    Where the line names ``details`` several times, the written object is the
+    last one that parses to the same text. An object with objects more than one
+    level inside it comes without the white space between its parts.
     """
     r = _c(raw)
-    written = F.when(r.rlike(DETAILS_OBJECT), F.nullif(F.regexp_extract(r, DETAILS_TEXT, 1), F.lit("")))
-    return F.coalesce(written, parsed)
+    only = F.nullif(F.regexp_extract(r, DETAILS_TEXT, 1), F.lit(""))
+    same = F.filter(F.regexp_extract_all(r, F.lit(DETAILS_TEXT), F.lit(1)), lambda text: F.from_json(
+        F.concat(F.lit('{"details":'), text, F.lit("}")), "details string")["details"] == parsed)
+    written = F.when(_details_repeated(r), F.try_element_at(same, F.lit(-1))).otherwise(only)
+    return F.when(details_is_object(r, parsed), F.coalesce(written, parsed)).otherwise(parsed)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -102,10 +123,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     parsed = computed_once(lines.select(*LINE_COLUMNS), items=one_object("raw", f"struct<{EVENT_SCHEMA}>"))
     f = F.get("items", F.lit(0))
     fields = {name: f[name] for name in EVENT_FIELDS}
+    is_object = details_is_object("raw", fields["details"])
     fields["details"] = details_text("raw", fields["details"])
     return (parsed.select(*LINE_COLUMNS, _problem(F.col("raw"), F.col("items")).alias("problem"),
                           *[field.alias(name) for name, field in fields.items()],
-                          F.col("raw").rlike(DETAILS_OBJECT).alias("details_is_object"))
+                          is_object.alias("details_is_object"))
             .withColumn("wall", wall_time("date"))
             .withColumn("utc", utc_time("date")))
 
