@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.timefmt import (
-    add_days, days_truncated, exploration_month, seconds_floored, time_bucket, warehouse_month)
+    MICROS_PER_DAY, add_days, days_truncated, exploration_month, seconds_floored, time_bucket, warehouse_month)
 
 DEFAULT_GAP_DAYS = 30
 DEFAULT_BUCKET_SECONDS = 3600
@@ -115,6 +115,28 @@ def reactivations(login: DataFrame, gap_days: int = DEFAULT_GAP_DAYS) -> DataFra
                     days_truncated("churn_date", "return_date").alias("gap_days")))
 
 
+def threshold_returns(login: DataFrame, max_days: int = 90) -> DataFrame:
+    """For 1 to ``max_days`` days: how many silences were longer, and how many of those accounts came back.
+
+    A login followed by a gap counts for every number of days that is less than the gap and
+    less than its distance from the horizon. One histogram of the largest such number, summed
+    from its end, answers all thresholds at once. Only the last login of a day can be followed by
+    more than a day of silence.
+    """
+    days = login_days(login.where(F.col("account").isNotNull()))
+    end = login.where(F.col("account").isNotNull()).agg(F.max("date")).scalar()
+    gaps = days.select(F.col("last").alias("date"), F.lead("first").over(Window.partitionBy("account").orderBy("day")).alias("next"))
+    # A next login never lies beyond the horizon. A gap of exactly n days is longer than n - 1 days only.
+    longest = F.floor((F.timestamp_diff("MICROSECOND", F.col("date"), F.coalesce("next", end)) - 1) / F.lit(MICROS_PER_DAY))
+    histogram = (gaps.select(F.least(longest, F.lit(max_days)).cast("int").alias("days"), F.col("next").isNotNull().alias("back"))
+                 .where("days >= 1").groupBy("days").agg(F.count("*").alias("n"), F.count_if("back").alias("back")))
+    spine = login.sparkSession.range(1, max_days + 1).select(F.col("id").cast("int").alias("days"))
+    longer = Window.orderBy(F.desc("days"))
+    return (spine.join(histogram, "days", "left")
+            .select("days", F.coalesce(F.sum("n").over(longer), F.lit(0)).alias("silences"), F.coalesce(F.sum("back").over(longer), F.lit(0)).alias("returned"))
+            .withColumn("return_share", F.try_divide(F.col("returned").cast("double"), F.col("silences").cast("double"))))
+
+
 def login_churn_flags(parsed: DataFrame, gap_days: int = DEFAULT_GAP_DAYS) -> DataFrame:
     """Exploration churn flags over UTC login times.
 

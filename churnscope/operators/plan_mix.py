@@ -152,6 +152,18 @@ def plan_intervals(events: DataFrame) -> DataFrame:
                               F.lead("at").over(w).alias("valid_to"), F.col("w.plan").alias("plan"))
 
 
+def plan_history(signup: DataFrame, plan_change: DataFrame) -> DataFrame:
+    """Every stretch of time an account spent on one plan, as [valid_from, valid_to).
+
+    Neighbouring intervals with the same plan are merged: a stretch begins
+    where the plan differs from the one before and ends where the next begins.
+    """
+    order = Window.partitionBy("account").orderBy("valid_from")
+    starts = (plan_intervals(plan_events(signup, plan_change)).withColumn("before", F.lag("plan").over(order))
+              .where(F.col("before").isNull() | (F.col("before") != F.col("plan"))))
+    return starts.select("account", "plan", "valid_from", F.lead("valid_from").over(order).alias("valid_to"))
+
+
 def _hour_plans(points: DataFrame, intervals: DataFrame, time_col: str, bucket_seconds: int):
     """Per (account, hour) holding points: the covering plan, or the intervals to compare.
 
@@ -239,9 +251,9 @@ def churn_by_plan(plan_churn: DataFrame) -> DataFrame:
             .agg(F.count_distinct("account").alias("churned_accounts")))
 
 
-def plan_mix_monthly(login: DataFrame, signup: DataFrame, plan_change: DataFrame,
-                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Distinct active accounts per warehouse month and the plan in effect at each login.
+def account_months_by_plan(login: DataFrame, signup: DataFrame, plan_change: DataFrame,
+                           bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Account, warehouse month and plan in effect of every login, with few repeats.
 
     Every login of an (account, hour) falls in the same warehouse month, so
     an hour covered by one plan contributes (month, plan, account) without
@@ -258,5 +270,11 @@ def plan_mix_monthly(login: DataFrame, signup: DataFrame, plan_change: DataFrame
     split = p.join(split_hours, ["account", "_hour"], "left_semi")
     resolved = (_resolve_points(split, boundary, "date", ["account", "date"])
                 .select("account", warehouse_month("date").alias("month"), "plan"))
-    return (whole.unionByName(resolved)
+    return whole.unionByName(resolved)
+
+
+def plan_mix_monthly(login: DataFrame, signup: DataFrame, plan_change: DataFrame,
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Distinct active accounts per warehouse month and the plan in effect at each login."""
+    return (account_months_by_plan(login, signup, plan_change, bucket_seconds)
             .groupBy("month", "plan").agg(F.count_distinct("account").alias("accounts")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.functions.timefmt import warehouse_month
-from churnscope.operators import activity, bronze, churn, geography, plan_mix, profiling, quality, risk
+from churnscope.operators import activity, bronze, churn, geography, history, plan_mix, profiling, quality, risk
 from churnscope.plans import inputs
 from churnscope.sources.events import LOGIN, PLAN_CHANGE, SIGN_UP
 
@@ -43,6 +43,17 @@ def monthly_churn_rate(spark: SparkSession, folder: str) -> DataFrame:
                                     churn.monthly_churn_count(churn.churn_event(login)))
 
 
+def churn_report_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly churn as the report of each month's end gave it, to see how late files revise published numbers."""
+    logins = inputs.staged(spark, folder, "account", "wall", "source_file", types=[LOGIN])
+    return history.churn_report_history(logins.withColumnRenamed("wall", "date"), inputs.listing(spark, folder))
+
+
+def churn_threshold_returns(spark: SparkSession, folder: str, max_days: int = 90) -> DataFrame:
+    """How many silent accounts come back after each length of silence, to test the rule that 30 days mean churn."""
+    return churn.threshold_returns(inputs.login_times(spark, folder), max_days)
+
+
 def churn_reasons_by_level(spark: SparkSession, folder: str) -> DataFrame:
     """Churn by the log level of the last login before it, to see whether service warnings drive accounts away."""
     login = bronze.login(inputs.staged(spark, folder, "account", "wall", "level", types=[LOGIN]))

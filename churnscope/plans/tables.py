@@ -15,6 +15,7 @@ from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnscope.session import new_work_location, shared_folder
 
@@ -28,6 +29,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
+        self.versions: dict[str, str] = {}
         where = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
@@ -111,13 +113,31 @@ class TableStore:
         """Build ``name`` from ``df`` and publish it; the old rows survive a failed build.
 
         Published tables are unpartitioned: renaming keeps their files where
-        the catalog expects them. Partition only staging tables, which are
-        read under their staging name.
+        the catalog expects them. See ``replace_partitioned`` for others.
         """
         self.stage(name, df)
         self.publish([name])
         return self.read(name)
 
+    def replace_partitioned(self, name: str, df: DataFrame, partition_by: Iterable[str]) -> DataFrame:
+        """Build ``name`` with one folder per partition value and publish it; the old rows survive a failed build.
+
+        The rows go to a new table of their own, and ``name`` is a view of the
+        newest complete one. Readers see the old rows or the new ones, never
+        none. A version that this store published before is dropped; those of
+        earlier runs stay until their owner drops them.
+        """
+        cols = list(partition_by)
+        version = f"{name}__{uuid.uuid4().hex[:12]}"
+        # Adaptive execution splits the rows of a large partition value over several tasks.
+        (df.hint("rebalance", *[F.col(c) for c in cols]).write.format("parquet").partitionBy(*cols)
+         .saveAsTable(self.qualified(version)))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM {self.qualified(version)}")
+        if name in self.versions:
+            self.drop(self.versions[name])
+        self.versions[name] = version
+        return self.read(name)
+
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Append rows to ``name``, creating the table when absent."""
         mode = "append" if self.exists(name) else "overwrite"

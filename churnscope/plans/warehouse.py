@@ -12,13 +12,14 @@ were. The dashboard reports then read the published tables.
 
 from __future__ import annotations
 
+import secrets
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.functions.evaluation import computed_once
-from churnscope.operators import bronze, churn, geography, plan_mix, quality
+from churnscope.operators import bronze, churn, geography, plan_mix, quality, redelivery, sharing, summary
 from churnscope.plans import inputs
 from churnscope.plans.tables import STAGING_SUFFIX, TableStore
 from churnscope.session import new_work_location
@@ -63,6 +64,14 @@ def warehouse_of(spark: SparkSession, folder: str) -> TableStore:
     return TableStore.lasting(spark, f"warehouse_{zlib.crc32(folder.rstrip('/').encode()):08x}")
 
 
+def refreshed_warehouse(spark: SparkSession, folder: str) -> TableStore:
+    """The folder's warehouse as last published, built first where it has never been."""
+    store = warehouse_of(spark, folder)
+    if not all(store.exists(name) for name in WAREHOUSE_TABLES):
+        build_warehouse(store, inputs.lines(spark, folder))
+    return store
+
+
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the seven tables of the folder's warehouse; one row per table with its row count."""
     store = warehouse_of(spark, folder)
@@ -91,10 +100,39 @@ def dashboard_reports(spark: SparkSession, folder: str) -> DataFrame:
 
     The warehouse is refreshed first only where it has never been.
     """
-    store = warehouse_of(spark, folder)
-    if not all(store.exists(name) for name in WAREHOUSE_TABLES):
-        build_warehouse(store, inputs.lines(spark, folder))
-    return dashboard_reports_from(store)
+    return dashboard_reports_from(refreshed_warehouse(spark, folder))
+
+
+def deduplicated_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the log by event day with each event as first delivered; one row per kept event with its copies."""
+    kept = redelivery.first_deliveries(inputs.parsed(spark, folder), inputs.listing(spark, folder))
+    return (TableStore.fresh(spark, "warehouse").replace_partitioned("deduplicated_log", kept, ["day"])
+            .select("source_file", "line_no", "day", "copies"))
+
+
+def plan_history_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return every stretch of time an account spent on one plan."""
+    parsed = inputs.parsed(spark, folder)
+    return _publish_one(spark, "plan_history", plan_mix.plan_history(bronze.signup(parsed), bronze.plan_change(parsed)))
+
+
+def bi_summary_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return active and churned accounts by month, province and plan, with every subtotal."""
+    parsed = inputs.staged(spark, folder, "account", "wall", "plan", "address", "details", "details_is_object")
+    login, signup = bronze.login(parsed), bronze.signup(parsed)
+    cube = summary.bi_summary_cube(login, signup, bronze.plan_change(parsed), churn.churn_event(login), geography.user_location(signup))
+    return _publish_one(spark, "bi_summary_cube", cube)
+
+
+def shareable_events(spark: SparkSession, folder: str, secret: bytes | None = None) -> DataFrame:
+    """Write and return a copy of the log without personal data.
+
+    The same secret gives the same pseudonyms in every run. Without one, a
+    random secret is used and forgotten. It is never written with the data,
+    but query plans hold it, so keep plan logs of such a run to yourself.
+    """
+    copy = sharing.shareable_events(inputs.parsed(spark, folder), secret or secrets.token_bytes(32))
+    return _publish_one(spark, "shareable_events", copy)
 
 
 def _publish_one(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
