@@ -60,12 +60,11 @@ def anchor_window(min_words: int) -> tuple[int, int]:
     return min_words // 2, min_words - min_words // 2 + 1
 
 
-def anchors(docs: DataFrame, min_words: int, with_text: bool = False) -> DataFrame:
-    """One row per anchor: document, first (word) and hash.
+def anchors(docs: DataFrame, min_words: int) -> DataFrame:
+    """One row per anchor: document, words (of the whole text), first (word) and hash.
 
-    With text also its words (chunk) and as many around it as may lie between
-    it and the end of a passage: before, from the last one backwards, and after.
-    Work grows with the number of words, however many one document has.
+    Work grows with the number of words, however many one document has. Drop
+    ``words``, or what is made of them, before rows are shuffled.
     """
     window, size = anchor_window(min_words)
     words = computed_once(docs.select(document_key().alias("document"), "text"), words=bare_words(F.col("text"))).drop("text")
@@ -80,18 +79,22 @@ def anchors(docs: DataFrame, min_words: int, with_text: bool = False) -> DataFra
         span += step
     chosen = F.array_distinct(F.slice("least", 1, F.size("least") - (min_words - 1)))
     chosen = computed_once(least, chosen=F.transform(chosen, lambda x: x.bitwiseAND(F.lit((1 << 32) - 1)).cast("int"))).drop("least")
+    found = computed_once(chosen, found=F.transform("chosen", lambda i: F.struct(
+        i.alias("first"), F.xxhash64(F.slice("words", i + 1, size)).alias("hash"))))
+    return found.select("document", "words", F.inline("found"))
 
-    def joined(words: Column) -> Column:
-        return F.concat_ws(" ", words)
 
-    def described(i: Column) -> Column:
-        own = F.slice("words", i + 1, size)
-        low = F.greatest(i - (window - 1), F.lit(0))
-        text = [joined(own).alias("chunk"), joined(F.reverse(F.slice("words", low + 1, i - low))).alias("before"),
-                joined(F.slice("words", i + 1 + size, window - 1)).alias("after")]
-        return F.struct(i.alias("first"), F.xxhash64(own).alias("hash"), *text * with_text)
+def with_text(found: DataFrame, min_words: int) -> DataFrame:
+    """Anchors with their words (chunk) and as many around them as may lie between them and the end of a passage.
 
-    return chosen.select("document", F.inline(F.transform("chosen", described)))
+    Those before come from the last one backwards.
+    """
+    window, size = anchor_window(min_words)
+    low = F.greatest(F.col("first") - (window - 1), F.lit(0))
+    return found.select(
+        "document", "first", "hash", F.concat_ws(" ", F.slice("words", F.col("first") + 1, size)).alias("chunk"),
+        F.concat_ws(" ", F.reverse(F.slice("words", low + 1, F.col("first") - low))).alias("before"),
+        F.concat_ws(" ", F.slice("words", F.col("first") + 1 + size, window - 1)).alias("after"))
 
 
 def _bit(hash_: Column) -> tuple[Column, Column]:
@@ -131,9 +134,9 @@ def repeated_runs(spark: SparkSession, docs: DataFrame, min_words: int) -> DataF
     large share of all documents is counted before it is shuffled, and its
     comparison is a join with one row, which adaptive execution can split.
     """
-    counts = anchors(docs, min_words).groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
+    counts = anchors(docs, min_words).select("hash").groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
     bitmap = stage_to_folder(spark, repeated_map(counts), "repeated-map")
-    likely = stage_to_folder(spark, may_repeat(anchors(docs, min_words, with_text=True), bitmap), "repeated-anchors")
+    likely = stage_to_folder(spark, with_text(may_repeat(anchors(docs, min_words), bitmap), min_words), "repeated-anchors")
     place = F.struct("document", "first")
     firsts = likely.groupBy("hash").agg(F.min(F.struct("document", "first", "chunk", "before", "after")).alias("origin"),
                                         F.count("*").alias("n")).where("n > 1").drop("n")
@@ -142,13 +145,27 @@ def repeated_runs(spark: SparkSession, docs: DataFrame, min_words: int) -> DataF
         place != F.struct("origin.document", "origin.first")))
     ranges = same.select("document", (F.col("first") - equal_words(F.col("before"), F.col("origin.before"))).alias("low"),
                          (F.col("first") + anchor_window(min_words)[1] + equal_words(F.col("after"), F.col("origin.after"))).alias("high")).distinct()
+    # Each range is a passage of its own, or else two phrases from different places could pass for one.
+    ranges = ranges.where(F.col("high") - F.col("low") >= min_words)
     # Ranges of a document that meet or overlap form one run.
     before = Window.partitionBy("document").orderBy("low", "high")
     reached = F.max("high").over(before.rowsBetween(Window.unboundedPreceding, -1))
     runs = ranges.withColumn("begins", (F.col("low") > F.coalesce(reached, F.lit(-1))).cast("int")).withColumn(
         "run", F.sum("begins").over(before))
     runs = runs.groupBy("document", "run").agg(F.min("low").alias("low"), F.max("high").alias("high")).drop("run")
-    return runs.withColumn("words", (F.col("high") - F.col("low")).cast("long")).where(F.col("words") >= min_words)
+    return runs.withColumn("words", (F.col("high") - F.col("low")).cast("long"))
+
+
+def later_copies(docs: DataFrame, min_words: int) -> DataFrame:
+    """The documents whose whole text stands in a document with a smaller doc_id: document and words.
+
+    Texts are compared by 256-bit digests, so only these are shuffled.
+    """
+    texts = docs.where(F.col("text").isNotNull()).select(
+        document_key().alias("document"), F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("digest"),
+        F.size(bare_words(F.col("text"))).cast("long").alias("words")).where(F.col("words") >= min_words)
+    firsts = texts.groupBy("digest").agg(F.min("document").alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return texts.join(firsts, "digest").where(F.col("document") != F.col("origin")).select("document", "words").distinct()
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -159,7 +176,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: i
     one ends up empty. Null and empty texts stay as they are. Rows that repeat
     both id and text count as one document and stay alike.
     """
-    runs = repeated_runs(spark, docs, min_words)
+    copies = stage_to_folder(spark, later_copies(docs, min_words), "later-copies")
+    others = stage_to_folder(spark, docs.select("doc_id", "text").join(copies, document_key() == F.col("document"), "left_anti"), "distinct-texts")
+    runs = repeated_runs(spark, others, min_words)
     gap = F.col("low") - F.coalesce(F.lag("high").over(Window.partitionBy("document").orderBy("low")), F.lit(0))
     runs = runs.withColumn("gap", gap).groupBy("document").agg(
         F.sort_array(F.collect_list(F.struct("low", "gap", (F.col("high") - F.col("low")).alias("count")))).alias("_runs"),
@@ -167,10 +186,13 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: i
     # One flag per word up to the last run: true where the word goes.
     flags = F.flatten(F.transform("_runs", lambda run: F.concat(
         F.array_repeat(F.lit(False), run["gap"]), F.array_repeat(F.lit(True), run["count"]))))
-    runs = stage_to_folder(spark, runs.select(F.col("document").alias("_found"), "_words", flags.alias("_gone")), "repeated-runs")
+    runs = runs.select(F.col("document").alias("_found"), "_words", flags.alias("_gone")).unionByName(
+        copies.select(F.col("document").alias("_found"), F.col("words").alias("_words")), allowMissingColumns=True)
+    runs = stage_to_folder(spark, runs, "repeated-runs")
     joined = docs.withColumn("_document", document_key()).join(runs, F.col("_document") == F.col("_found"), "left")
     kept = F.array_join(F.filter(text_words(F.col("text")), lambda word, i: ~F.coalesce(F.get("_gone", i), F.lit(False))), "")
-    text = F.when(F.col("_gone").isNotNull(), kept).otherwise(F.col("text")).alias("text")
+    text = (F.when(F.col("_found").isNull(), F.col("text")).when(F.col("_gone").isNull() | (F.btrim(kept, F.lit(GAP)) == ""), F.lit(""))
+            .otherwise(kept).alias("text"))
     return joined.select(*[text if c == "text" else F.col(f"`{c}`") for c in docs.columns],
                          F.coalesce("_words", F.lit(0)).alias("removed_words"))
 

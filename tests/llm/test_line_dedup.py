@@ -72,3 +72,44 @@ def test_odd_rows(spark):
     assert found.where("doc_id = 1 AND text IS NULL").count() == 1
     assert line_dedup.documents_without_repeats(spark, docs).where("doc_id = 4").count() == 0
     assert line_dedup.without_repeated_passages(spark, docs.limit(0)).count() == 0
+
+
+def test_neighbouring_phrases_of_different_places_stay(spark):
+    """Two phrases of 12 words side by side, each of which occurs in another document, are no passage of 24."""
+    draw = random.Random(11)
+    phrases = [" ".join("".join(draw.choices("abcdefghij", k=5)) for _ in range(12)) for _ in range(60)]
+    own = [" ".join("".join(draw.choices("klmnopqrst", k=5)) for _ in range(9)) for _ in range(90)]
+    texts = [f"{own[i]} {phrases[i]}" for i in range(60)] + [f"{own[60 + i]} {phrases[2 * i]} {phrases[2 * i + 1]}" for i in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert line_dedup.without_repeated_passages(spark, docs).where("removed_words > 0").count() == 0
+
+
+def test_removed_words_repeat_and_no_long_passage_is_left(spark, sf_small):
+    """Against all runs of words of the smallest documents table, by a plain search."""
+    docs = read_documents(spark, sf_small).select("doc_id", "text")
+    before = {r.doc_id: r.text.replace("\u3002", " ").split() for r in docs.collect()}
+    found = {r.doc_id: (r.text.replace("\u3002", " ").split(), r.removed_words) for r in line_dedup.without_repeated_passages(spark, docs).collect()}
+
+    def places(texts, size):
+        out = {}
+        for key, words in texts.items():
+            for i in range(len(words) - size + 1):
+                out.setdefault(tuple(words[i:i + size]), set()).add((key, i))
+        return out
+
+    shared = places(before, 16)
+    for key, words in before.items():
+        repeated = {j for i in range(len(words) - 15) if len(shared[tuple(words[i:i + 16])]) > 1 for j in range(i, i + 16)}
+        assert len(words) - len(found[key][0]) == found[key][1] <= len(repeated)
+        assert len(found[key][0]) >= len(words) - len(repeated)
+    left = places({key: words for key, (words, _) in found.items()}, 50)
+    assert not [at for at in left.values() if len({key for key, _ in at}) > 1]
+
+
+def test_copies_leave_nothing_behind(spark):
+    """Also where a copy begins with white space of its own."""
+    draw = random.Random(13)
+    text = " ".join(sentences(draw, 5))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "\n" + text), (3, "\n" + text)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.text, r.removed_words) for r in line_dedup.without_repeated_passages(spark, docs).collect()) == [
+        (1, text, 0), (2, "", 40), (3, "", 40), (3, "", 40)]
