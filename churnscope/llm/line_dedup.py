@@ -109,13 +109,28 @@ def repeated_map(repeated: DataFrame) -> DataFrame:
     return repeated.select(share.alias("share"), bit.alias("bit")).groupBy("share").agg(F.expr("bitmap_construct_agg(bit)").alias("bits"))
 
 
-def may_repeat(chunks: DataFrame, bitmap: DataFrame) -> DataFrame:
-    """The chunks whose hash is in the map: all that repeat, and a few more."""
+def with_map_flag(df: DataFrame, bitmap: DataFrame) -> DataFrame:
+    """Add ``in_map``: whether the row's hash is in the map. It is for all hashes put there, and for a few others."""
     share, bit = _bit(F.col("hash"))
     byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     mask = F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), F.pmod(bit, F.lit(8)).cast("int") + 1)
-    return (chunks.withColumn("share", share).join(F.broadcast(bitmap), "share")
-            .where(byte.bitwiseAND(mask) != 0).drop("share", "bits"))
+    return (df.withColumn("share", share).join(F.broadcast(bitmap), "share", "left")
+            .withColumn("in_map", F.coalesce(byte.bitwiseAND(mask) != 0, F.lit(False))).drop("share", "bits"))
+
+
+def may_repeat(chunks: DataFrame, bitmap: DataFrame) -> DataFrame:
+    """The chunks whose hash is in the map: all that repeat, and a few more."""
+    return with_map_flag(chunks, bitmap).where("in_map").drop("in_map")
+
+
+def split_by_documents(spark: SparkSession, docs: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may belong to a document of ``found``, with its key as ``_document``, and those that surely don't.
+
+    Only the first need to be joined with ``found``, which spares shuffling the other texts.
+    """
+    bitmap = stage_to_folder(spark, repeated_map(found.select(F.xxhash64("document").alias("hash"))), "document-map")
+    flagged = with_map_flag(docs.select(F.struct("*").alias("row"), document_key().alias("_document"), F.xxhash64(document_key()).alias("hash")), bitmap)
+    return flagged.where("in_map").select("row.*", "_document"), flagged.where("NOT in_map").select("row.*")
 
 
 def equal_words(one: Column, other: Column) -> Column:
@@ -177,7 +192,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: i
     both id and text count as one document and stay alike.
     """
     copies = stage_to_folder(spark, later_copies(docs, min_words), "later-copies")
-    others = stage_to_folder(spark, docs.select("doc_id", "text").join(copies, document_key() == F.col("document"), "left_anti"), "distinct-texts")
+    unsure, others = split_by_documents(spark, docs.select("doc_id", "text"), copies)
+    others = others.unionByName(unsure.join(copies, F.col("_document") == F.col("document"), "left_anti").drop("_document"))
     runs = repeated_runs(spark, others, min_words)
     gap = F.col("low") - F.coalesce(F.lag("high").over(Window.partitionBy("document").orderBy("low")), F.lit(0))
     runs = runs.withColumn("gap", gap).groupBy("document").agg(
@@ -186,15 +202,17 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: i
     # One flag per word up to the last run: true where the word goes.
     flags = F.flatten(F.transform("_runs", lambda run: F.concat(
         F.array_repeat(F.lit(False), run["gap"]), F.array_repeat(F.lit(True), run["count"]))))
-    runs = runs.select(F.col("document").alias("_found"), "_words", flags.alias("_gone")).unionByName(
-        copies.select(F.col("document").alias("_found"), F.col("words").alias("_words")), allowMissingColumns=True)
-    runs = stage_to_folder(spark, runs, "repeated-runs")
-    joined = docs.withColumn("_document", document_key()).join(runs, F.col("_document") == F.col("_found"), "left")
+    runs = stage_to_folder(spark, runs.select("document", "_words", flags.alias("_gone")).unionByName(
+        copies.withColumnRenamed("words", "_words"), allowMissingColumns=True), "repeated-runs")
+    changed, same = split_by_documents(spark, docs, runs)
+    runs = runs.withColumnRenamed("document", "_found")
+    joined = changed.join(runs, F.col("_document") == F.col("_found"), "left")
     kept = F.array_join(F.filter(text_words(F.col("text")), lambda word, i: ~F.coalesce(F.get("_gone", i), F.lit(False))), "")
     text = (F.when(F.col("_found").isNull(), F.col("text")).when(F.col("_gone").isNull() | (F.btrim(kept, F.lit(GAP)) == ""), F.lit(""))
             .otherwise(kept).alias("text"))
-    return joined.select(*[text if c == "text" else F.col(f"`{c}`") for c in docs.columns],
-                         F.coalesce("_words", F.lit(0)).alias("removed_words"))
+    changed = joined.select(*[text if c == "text" else F.col(f"`{c}`") for c in docs.columns],
+                            F.coalesce("_words", F.lit(0)).cast("long").alias("removed_words"))
+    return changed.unionByName(same.withColumn("removed_words", F.lit(0).cast("long")))
 
 
 def documents_without_repeats(spark: SparkSession, docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
