@@ -148,7 +148,7 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, training_rows:
     """
     chosen = (labels.groupBy("doc_id").agg(F.max(F.coalesce("toxic", F.lit(0))).cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows))
-    labelled = stage_to_folder(spark, docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic"), "toxicity-training")
+    labelled = stage_to_folder(spark, docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "toxicity-training")
     numbers = telling_buckets(spark, labelled)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +156,7 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, training_rows:
             x = np.packbits(present(batch.column("text").cast(pa.binary()).to_pylist(), numbers) > 0, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in x], pa.binary()), batch.column("toxic")], ["x", "toxic"])
 
-    rows = labelled.mapInArrow(measure, "x binary, toxic int").orderBy("x", "toxic").toPandas() if numbers else None
+    rows = labelled.mapInArrow(measure, "x binary, toxic int").toPandas().sort_values(["x", "toxic"]) if numbers else None
     if rows is None:
         share = labelled.agg(F.avg("toxic")).first()[0] or 0.0
         share = min(max(share, 0.01), 0.99)
