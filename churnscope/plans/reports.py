@@ -226,12 +226,12 @@ def log_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per file and top-level field: events carrying a non-null value."""
-    return profiling.file_profile(inputs.events(spark, folder))
+    return profiling.file_profile(inputs.lines(spark, folder))
 
 
 def complete_columns_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Per event type, the fields every event of the type carries."""
-    return profiling.complete_columns_by_type(inputs.events(spark, folder))
+    return profiling.complete_columns_by_type(inputs.lines(spark, folder))
 
 
 def drop_incomplete_columns(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,8 +12,8 @@ were. The dashboard reports then read the published tables.
 
 from __future__ import annotations
 
+import hashlib
 import secrets
-import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +61,7 @@ def build_warehouse(store: TableStore, lines: DataFrame, gap_days: int = churn.D
 
 def warehouse_of(spark: SparkSession, folder: str) -> TableStore:
     """The lasting warehouse of a landed log: one database per folder."""
-    return TableStore.lasting(spark, f"warehouse_{zlib.crc32(folder.rstrip('/').encode()):08x}")
+    return TableStore.lasting(spark, f"warehouse_{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:32]}")
 
 
 def refreshed_warehouse(spark: SparkSession, folder: str) -> TableStore:

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
+from churnscope.plans.tables import stage_to_folder
+
 LINE_COLUMNS = ("source_file", "line_no", "raw")
 LINE_TABLES = ("activity_lines", "account_lines")
 LISTING_TABLE = "log_files"
@@ -61,7 +63,8 @@ def read_jsonl_folder(spark: SparkSession, path: str) -> DataFrame:
 
     Large files are split across tasks. A first pass counts the lines of each
     split, and the counts of the splits before it give a line's number in its
-    file; only these counts are joined, not the text. Hidden files (``.`` or
+    file. These counts, one row per split, are written first: Spark then sees
+    how small they are and need not shuffle the text to join them. Hidden files (``.`` or
     ``_`` prefix) are skipped, as Spark's file sources do.
     """
     lines = spark.read.text(path, lineSep="\n").select(
@@ -71,6 +74,7 @@ def read_jsonl_folder(spark: SparkSession, path: str) -> DataFrame:
     splits = (lines.groupBy(F.col("source_file").alias("_file"), F.col("split").alias("_split"))
               .agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
               .withColumn("lines_before", F.coalesce(F.sum("n").over(before), F.lit(0))))
+    splits = stage_to_folder(spark, splits, "splits")
     return (lines.join(splits, (F.col("source_file") == F.col("_file")) & (F.col("split") == F.col("_split")))
             .select("source_file", (F.col("id") - F.col("first_id") + F.col("lines_before") + 1).cast("int").alias("line_no"), "raw"))
 

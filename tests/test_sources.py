@@ -20,6 +20,12 @@ def test_folder_lines_are_numbered_exactly(spark, tmp_path):
     assert os.path.exists(folder / "empty.jsonl")
 
 
+def test_numbering_lines_does_not_shuffle_their_text(spark, tmp_path):
+    (tmp_path / "a.jsonl").write_text('{"k":1}\n' * 1000)
+    plan = read_jsonl_folder(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_inferred_read_merges_fields_by_name(spark, tmp_path):
     from churnscope.sources.lines import read_json_events
     folder = tmp_path / "inferred"
