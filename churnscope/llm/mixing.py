@@ -118,11 +118,15 @@ def scheduled_slots(spark: SparkSession, plan: DataFrame) -> DataFrame:
 
 
 def words_taken(spark: SparkSession, docs: DataFrame, **parameters) -> DataFrame:
-    """One row per document: doc_id, size, source_size, target and taken, the words the mix takes from it."""
+    """One row per document: doc_id, size, source_size, target, taken and first_slot.
+
+    ``taken`` are the words the mix takes from it, ``first_slot`` is the place in the
+    schedule where it first appears, null if it never does.
+    """
     segments, rows = mix_sources(spark, docs, **parameters)
-    taken = segments.groupBy("row").agg(F.sum("words").alias("taken"))
+    taken = segments.groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     return rows.join(taken, "row", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot")
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, **parameters) -> DataFrame:
@@ -130,15 +134,17 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, **parameters) -> DataF
 
     A document appears once for each pass that takes it, and not at all when
     no pass does. Where a target ends inside a document, the words up to
-    there are kept, joined by single spaces.
+    there are kept, joined by single spaces. Rows come in the order of the
+    schedule, so sources alternate evenly when they are written.
     """
     keyed = stage_to_folder(spark, docs.withColumn("_key", F.monotonically_increasing_id()), "mix-documents")
     segments, rows = mix_sources(spark, keyed, key=["_key"], **parameters)
-    taken = (segments.groupBy("row", "pass").agg(F.sum("words").alias("_taken"))
-             .join(rows.select("row", "_key", F.col("size").alias("_size")), "row").select("_key", "_size", "_taken"))
+    taken = (segments.groupBy("row", "pass").agg(F.sum("words").alias("_taken"), F.min("slot").alias("_slot"))
+             .join(rows.select("row", "_key", F.col("size").alias("_size")), "row")
+             .select("_key", "_size", "_taken", F.struct("_slot", "pass", "row").alias("_place")))
     beginning = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.col("_taken").cast("int")), " ")
     return keyed.join(taken, "_key").withColumn(
-        "text", F.when(F.col("_taken") < F.col("_size"), beginning).otherwise(F.col("text"))).select(*docs.columns)
+        "text", F.when(F.col("_taken") < F.col("_size"), beginning).otherwise(F.col("text"))).orderBy("_place").select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,8 @@ from churnscope.llm.tokens import RANKS_FILE, Encoder, pieces_of_batches, read_r
 from churnscope.plans.tables import stage_to_folder
 
 LENGTH, END_ID = 2048, 0
+# The vocabulary has one string that is an id of its own wherever it stands in a text.
+MARK, MARK_ID = "<|endoftext|>", 50256
 # Pieces that one task places. More pieces in a group waste fewer gaps; each takes about 10 microseconds.
 GROUP_PIECES = 200_000
 
@@ -41,11 +43,11 @@ def document_pieces(docs: DataFrame, ranks: list[tuple[str, int]], length: int,
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(shared.value), end_id.to_bytes(4, "little")
+        encoder, end, mark = Encoder(shared.value), end_id.to_bytes(4, "little"), MARK_ID.to_bytes(4, "little")
         for batch in pieces_of_batches(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = memoryview(encoder.text(text or "") + end)
+                ids = memoryview(mark.join([encoder.text(part) for part in (text or "").split(MARK)]) + end)
                 starts = cut_points(len(ids) // 4, length)
                 for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], len(ids) // 4])):
                     own = ids[4 * start:4 * stop]

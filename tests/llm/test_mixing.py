@@ -55,3 +55,15 @@ def test_mixed_documents_hold_the_words_taken(spark):
     for r in mixed.collect():
         held[r.doc_id] = held.get(r.doc_id, 0) + len((r.text or "").split())
     assert {i: n for i, n in held.items() if n} == taken
+
+
+def test_sources_alternate_in_the_order_written(spark):
+    """Three sources of equal size and weight: any third of the mix holds about a third of each."""
+    docs = spark.createDataFrame([(i, "word " * 50, "abc"[i % 3]) for i in range(900)], "doc_id long, text string, source string")
+    mixed = [r.source for r in mixing.mixed_documents(spark, docs, weights=(1, 1, 1), block_words=100).collect()]
+    for third in (mixed[:450], mixed[450:900], mixed[900:]):
+        assert all(abs(third.count(s) - len(third) / 3) <= 6 for s in "abc")
+    slots = {r.doc_id: r.first_slot for r in mixing.words_taken(spark, docs, weights=(1, 1, 1), block_words=100).collect()}
+    first = [r.doc_id for r in mixing.mixed_documents(spark, docs, weights=(1, 1, 1), block_words=100).collect()]
+    order = [slots[i] for i in dict.fromkeys(first)]
+    assert order == sorted(order)

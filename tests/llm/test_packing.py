@@ -11,7 +11,7 @@ from churnscope.llm import packing
 
 
 def test_sequences_hold_every_text(spark):
-    texts = [None, "", " ", "One  two\n\nthree's", "Ä 中文  x", "many words " * 3000] + [f"document {i} " * (i % 40) for i in range(300)]
+    texts = [None, "", " ", "One  two\n\nthree's", "Ä 中文  x", "many words " * 3000, "text <|endoftext|> more", "<|endoftext|><|endoftext|>"] + [f"document {i} " * (i % 40) for i in range(300)]
     docs = spark.createDataFrame([(i, text, i) for i, text in enumerate(texts)], "doc_id long, text string, piece long")
     found = packing.packed_pieces(spark, docs).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
