@@ -1,13 +1,14 @@
-"""Removing passages that repeat across documents, by anchors that their own words choose.
+"""Removing passages that repeat across documents, by content-defined chunks of lines.
 
 Texts are compared word by word, whatever white space, blank lines included,
-stands between the words. Of each few neighbouring words the one with the
-smallest hash begins an *anchor*, a short run of words. The same passage has the
-same anchors wherever it stands, also in the middle of a sentence, and every
-passage long enough to go has one. Of the anchors that occur more than once the
-first occurrence stays. Another occurrence is removed once its words equal the
-first one's, with the equal words around it, and if it belongs to a run of such
-words long enough to be a passage.
+stands between the words. A *line* is a short run of words that ends after a
+word chosen by its hash. A rolling hash over neighbouring lines' hashes chooses
+where a *chunk* of several lines begins. So the same passage is cut alike
+wherever it stands, also in the middle of a sentence.
+
+Of a chunk that occurs more than once the first occurrence stays. Another one is
+removed once its words equal the first one's, with the equal words around it,
+and if all of them in a row are long enough to be a passage.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ from churnscope.plans.tables import stage_to_folder
 GAP = " \t\n\x0b\x0c\r\u3002"
 # Repeated runs of fewer words stay: they are phrases, not passages.
 MIN_WORDS = 16
+# One word in so many ends a line.
+LINE_SHARE = 2
+# Words compared on either side of repeated chunks. A passage's first chunk begins well within them.
+REACH = 40
 # Bits of the map of repeated hashes, which is broadcast: 16 MB at most.
 MAP_BITS = 1 << 27
 SHARE_BITS = 1 << 15
@@ -51,50 +56,27 @@ def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
-def anchor_window(min_words: int) -> tuple[int, int]:
-    """Of how many neighbouring words one begins an anchor, and the words of an anchor.
+def chunks(docs: DataFrame, min_words: int) -> DataFrame:
+    """One row per chunk: document, first and last word (not included) and hash.
 
-    Together they fit into ``min_words`` words, so each such run holds an
-    anchor, and neighbouring anchors of a longer run leave no word between them.
+    Work grows with the number of words, however many one document has, and no text leaves this function.
     """
-    return min_words // 2, min_words - min_words // 2 + 1
-
-
-def anchors(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row per anchor: document, words (of the whole text), first (word) and hash.
-
-    Work grows with the number of words, however many one document has. Drop
-    ``words``, or what is made of them, before rows are shuffled.
-    """
-    window, size = anchor_window(min_words)
-    words = computed_once(docs.select(document_key().alias("document"), "text"), words=bare_words(F.col("text"))).drop("text")
-    # The hash decides; of equal words the first one does.
-    least = computed_once(words.where(F.size("words") >= min_words), least=F.transform(
-        "words", lambda word, i: F.shiftleft(F.xxhash64(word), 32).bitwiseOR(i.cast("long"))))
-    span = 1
-    while span < window:
-        step = min(span, window - span)
-        least = computed_once(least.withColumnRenamed("least", "_least"), least=F.transform(
-            "_least", lambda this, i: F.least(this, F.get("_least", i + step)))).drop("_least")
-        span += step
-    chosen = F.array_distinct(F.slice("least", 1, F.size("least") - (min_words - 1)))
-    chosen = computed_once(least, chosen=F.transform(chosen, lambda x: x.bitwiseAND(F.lit((1 << 32) - 1)).cast("int"))).drop("least")
-    found = computed_once(chosen, found=F.transform("chosen", lambda i: F.struct(
-        i.alias("first"), F.xxhash64(F.slice("words", i + 1, size)).alias("hash"))))
-    return found.select("document", "words", F.inline("found"))
-
-
-def with_text(found: DataFrame, min_words: int) -> DataFrame:
-    """Anchors with their words (chunk) and as many around them as may lie between them and the end of a passage.
-
-    Those before come from the last one backwards.
-    """
-    window, size = anchor_window(min_words)
-    low = F.greatest(F.col("first") - (window - 1), F.lit(0))
-    return found.select(
-        "document", "first", "hash", F.concat_ws(" ", F.slice("words", F.col("first") + 1, size)).alias("chunk"),
-        F.concat_ws(" ", F.reverse(F.slice("words", low + 1, F.col("first") - low))).alias("before"),
-        F.concat_ws(" ", F.slice("words", F.col("first") + 1 + size, window - 1)).alias("after"))
+    df = computed_once(docs.select(document_key().alias("document"), "text"), words=bare_words(F.col("text"))).drop("text")
+    # Lines begin at these words; the last edge ends the text.
+    df = computed_once(df.where(F.size("words") >= min_words), edges=F.concat(
+        F.array(F.lit(0)), F.filter(F.sequence(F.lit(1), F.size("words") - 1),
+                                    lambda i: F.pmod(F.xxhash64(F.get("words", i - 1)), F.lit(LINE_SHARE)) == 0),
+        F.array(F.size("words"))))
+    df = computed_once(df, lines=F.transform(F.slice("edges", 1, F.size("edges") - 1), lambda edge, i: F.xxhash64(
+        F.slice("words", edge + 1, F.get("edges", i + 1) - edge)))).drop("words")
+    df = computed_once(df, rolling=F.transform("lines", lambda line, i: F.xxhash64(line, F.get("lines", i + 1))))
+    # A chunk begins where the rolling hash is smaller than on both sides.
+    df = computed_once(df, begins=F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: (
+        F.get("rolling", i) < F.get("rolling", i - 1)) & (F.get("rolling", i) <= F.get("rolling", i + 1)))).drop("rolling")
+    found = F.transform("begins", lambda line, i: F.struct(
+        F.get("edges", line).alias("first"), F.get("edges", F.get("begins", i + 1)).alias("last"),
+        F.xxhash64(F.slice("lines", line + 1, F.coalesce(F.get("begins", i + 1) - line, F.lit(0)))).alias("hash")))
+    return df.select("document", F.inline(found)).where("last IS NOT NULL")
 
 
 def _bit(hash_: Column) -> tuple[Column, Column]:
@@ -134,41 +116,86 @@ def split_by_documents(spark: SparkSession, docs: DataFrame, found: DataFrame) -
 
 
 def equal_words(one: Column, other: Column) -> Column:
-    """How many words two strings of words have in common before they first differ."""
-    equal = F.zip_with(F.split(one, " "), F.split(other, " "), lambda a, b: a.eqNullSafe(b) & (a != ""))
+    """How many words two arrays of words have in common before they first differ."""
+    equal = F.zip_with(one, other, lambda a, b: a.eqNullSafe(b) & (a != ""))
     differs = F.array_position(equal, False).cast("int")
     return F.when(differs > 0, differs - 1).otherwise(F.size(equal))
 
 
+def places_to_compare(found: DataFrame) -> DataFrame:
+    """Where repeated chunks stand and where their first occurrence does, without text.
+
+    One row per place: document, low, high, origin (document), shift (from the
+    origin's word numbers to the document's) and side: 0 for a chunk, -1 and 1
+    for the words before and after chunks that follow each other in both.
+    """
+    place = F.struct("document", "first")
+    firsts = found.groupBy("hash").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n")
+    same = found.join(firsts, "hash").where(place != F.col("origin")).select(
+        "document", "first", "last", F.col("origin.document").alias("origin"), (F.col("first") - F.col("origin.first")).alias("shift")).distinct()
+    order = Window.partitionBy("document", "origin", "shift").orderBy("first")
+
+    def side(number: int, low: Column, high: Column) -> Column:
+        return F.struct(F.lit(number).alias("side"), low.alias("low"), high.alias("high"))
+
+    first, last = F.col("first"), F.col("last")
+    same = same.withColumn("follows", F.lag("last").over(order).eqNullSafe(first)).withColumn("goes_on", F.lead("first").over(order).eqNullSafe(last))
+    return same.select("document", "origin", "shift", F.inline(F.array_compact(F.array(
+        side(0, first, last), F.when(~F.col("follows"), side(-1, first - REACH, first)), F.when(~F.col("goes_on"), side(1, last, last + REACH))))))
+
+
+def excerpts(spark: SparkSession, docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The words at each place (document, low, high), as a string. A document has about as many places as chunks."""
+    wanted = places.distinct().groupBy("document").agg(F.collect_list(F.struct("low", "high")).alias("places"))
+    wanted = stage_to_folder(spark, wanted, "places-by-document")
+    texts = split_by_documents(spark, docs, wanted)[0].join(wanted, F.col("_document") == F.col("document"))
+    words = computed_once(texts.select("document", "places", "text"), words=bare_words(F.col("text"))).drop("text")
+
+    def excerpt(place: Column) -> Column:
+        low = F.greatest(place["low"], F.lit(0))
+        return F.concat_ws(" ", F.slice("words", low + 1, F.greatest(place["high"] - low, F.lit(0))))
+
+    found = words.select("document", F.inline(F.transform("places", lambda place: F.struct(
+        place["low"].alias("low"), place["high"].alias("high"), excerpt(place).alias("excerpt")))))
+    # Rows that repeat both id and text give the same excerpts.
+    return found.dropDuplicates(["document", "low", "high"])
+
+
+def merged(ranges: DataFrame, *by: str) -> DataFrame:
+    """Ranges with the same values of ``by`` that meet or overlap, joined to one."""
+    before = Window.partitionBy(*by).orderBy("low", "high")
+    reached = F.max("high").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    runs = ranges.withColumn("begins", (F.col("low") > F.coalesce(reached, F.lit(-1))).cast("int")).withColumn("run", F.sum("begins").over(before))
+    return runs.groupBy(*by, "run").agg(F.min("low").alias("low"), F.max("high").alias("high")).drop("run")
+
+
 def repeated_runs(spark: SparkSession, docs: DataFrame, min_words: int) -> DataFrame:
     """The runs of at least ``min_words`` repeated words: document, low, high (not included) and words.
 
-    The first pass hashes anchors and counts the hashes. The second one reads
-    the text of anchors that may repeat and compares it with the text of the
-    anchor's first occurrence, that of the smallest doc_id. An anchor found in a
-    large share of all documents is counted before it is shuffled, and its
-    comparison is a join with one row, which adaptive execution can split.
+    Only hashes and places of chunks are counted and matched. Text is then read
+    from the documents that hold a repeated chunk or its first occurrence, that
+    of the smallest doc_id. A chunk found in a large share of all documents is
+    counted before it is shuffled, and its comparison is a join with one row,
+    which adaptive execution can split.
     """
-    counts = anchors(docs, min_words).select("hash").groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
+    found = stage_to_folder(spark, chunks(docs, min_words), "chunks")
+    counts = found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
     bitmap = stage_to_folder(spark, repeated_map(counts), "repeated-map")
-    likely = stage_to_folder(spark, with_text(may_repeat(anchors(docs, min_words), bitmap), min_words), "repeated-anchors")
-    place = F.struct("document", "first")
-    firsts = likely.groupBy("hash").agg(F.min(F.struct("document", "first", "chunk", "before", "after")).alias("origin"),
-                                        F.count("*").alias("n")).where("n > 1").drop("n")
-    firsts = stage_to_folder(spark, firsts, "first-places")
-    same = likely.join(firsts, "hash").where((F.col("chunk") == F.col("origin.chunk")) & (
-        place != F.struct("origin.document", "origin.first")))
-    ranges = same.select("document", (F.col("first") - equal_words(F.col("before"), F.col("origin.before"))).alias("low"),
-                         (F.col("first") + anchor_window(min_words)[1] + equal_words(F.col("after"), F.col("origin.after"))).alias("high")).distinct()
-    # Each range is a passage of its own, or else two phrases from different places could pass for one.
-    ranges = ranges.where(F.col("high") - F.col("low") >= min_words)
-    # Ranges of a document that meet or overlap form one run.
-    before = Window.partitionBy("document").orderBy("low", "high")
-    reached = F.max("high").over(before.rowsBetween(Window.unboundedPreceding, -1))
-    runs = ranges.withColumn("begins", (F.col("low") > F.coalesce(reached, F.lit(-1))).cast("int")).withColumn(
-        "run", F.sum("begins").over(before))
-    runs = runs.groupBy("document", "run").agg(F.min("low").alias("low"), F.max("high").alias("high")).drop("run")
-    return runs.withColumn("words", (F.col("high") - F.col("low")).cast("long"))
+    places = stage_to_folder(spark, places_to_compare(may_repeat(found, bitmap)), "places")
+    there = places.select(F.col("origin").alias("document"), (F.col("low") - F.col("shift")).alias("low"), (F.col("high") - F.col("shift")).alias("high"))
+    texts = stage_to_folder(spark, excerpts(spark, docs, places.select("document", "low", "high").unionByName(there)), "excerpts")
+    first = texts.select(F.col("document").alias("origin"), F.col("low").alias("_low"), F.col("high").alias("_high"), F.col("excerpt").alias("original"))
+    pairs = places.withColumn("_low", F.col("low") - F.col("shift")).withColumn("_high", F.col("high") - F.col("shift")).join(
+        first, ["origin", "_low", "_high"]).join(texts, ["document", "low", "high"])
+    one, other = F.split("excerpt", " "), F.split("original", " ")
+    same = F.when(F.col("side") == 0, F.when(F.col("excerpt") == F.col("original"), F.col("high") - F.col("low")).otherwise(0)).when(
+        F.col("side") == 1, equal_words(one, other)).otherwise(equal_words(F.reverse(one), F.reverse(other)))
+    ranges = computed_once(pairs.select("document", "origin", "shift", "side", "low", "high", same.alias("_same")), same=F.col("_same")).where("same > 0")
+    ranges = ranges.select("document", "origin", "shift", F.when(F.col("side") == -1, F.col("high") - F.col("same")).otherwise(F.col("low")).alias("low"),
+                           F.when(F.col("side") == 1, F.col("low") + F.col("same")).otherwise(F.col("high")).alias("high"))
+    # Each match is a passage of its own, or else two phrases from different places could pass for one.
+    ranges = merged(ranges, "document", "origin", "shift").where(F.col("high") - F.col("low") >= min_words)
+    return merged(ranges, "document").withColumn("words", (F.col("high") - F.col("low")).cast("long"))
 
 
 def later_copies(docs: DataFrame, min_words: int) -> DataFrame:
