@@ -26,7 +26,7 @@ MIN_WORDS = 16
 # One word in so many ends a line.
 LINE_SHARE = 2
 # Words compared on either side of repeated chunks. A passage's first chunk begins well within them.
-REACH = 40
+REACH = 32
 # Bits of the map of repeated hashes, which is broadcast: 16 MB at most.
 MAP_BITS = 1 << 27
 SHARE_BITS = 1 << 15
@@ -70,9 +70,10 @@ def chunks(docs: DataFrame, min_words: int) -> DataFrame:
     df = computed_once(df, lines=F.transform(F.slice("edges", 1, F.size("edges") - 1), lambda edge, i: F.xxhash64(
         F.slice("words", edge + 1, F.get("edges", i + 1) - edge)))).drop("words")
     df = computed_once(df, rolling=F.transform("lines", lambda line, i: F.xxhash64(line, F.get("lines", i + 1))))
-    # A chunk begins where the rolling hash is smaller than on both sides.
+    # A chunk begins where the rolling hash is smaller than at the two lines on either side.
     df = computed_once(df, begins=F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: (
-        F.get("rolling", i) < F.get("rolling", i - 1)) & (F.get("rolling", i) <= F.get("rolling", i + 1)))).drop("rolling")
+        F.get("rolling", i) < F.get("rolling", i - 1)) & (F.get("rolling", i) <= F.get("rolling", i + 1)) & (
+        F.get("rolling", i) < F.get("rolling", i - 2)) & (F.get("rolling", i) <= F.get("rolling", i + 2)))).drop("rolling")
     found = F.transform("begins", lambda line, i: F.struct(
         F.get("edges", line).alias("first"), F.get("edges", F.get("begins", i + 1)).alias("last"),
         F.xxhash64(F.slice("lines", line + 1, F.coalesce(F.get("begins", i + 1) - line, F.lit(0)))).alias("hash")))
@@ -122,12 +123,13 @@ def equal_words(one: Column, other: Column) -> Column:
     return F.when(differs > 0, differs - 1).otherwise(F.size(equal))
 
 
-def places_to_compare(found: DataFrame) -> DataFrame:
+def places_to_compare(found: DataFrame, min_words: int) -> DataFrame:
     """Where repeated chunks stand and where their first occurrence does, without text.
 
     One row per place: document, low, high, origin (document), shift (from the
     origin's word numbers to the document's) and side: 0 for a chunk, -1 and 1
     for the words before and after chunks that follow each other in both.
+    Chunks in a row that hold less than half of ``min_words`` are phrases, and left out.
     """
     place = F.struct("document", "first")
     firsts = found.groupBy("hash").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -140,7 +142,9 @@ def places_to_compare(found: DataFrame) -> DataFrame:
 
     first, last = F.col("first"), F.col("last")
     same = same.withColumn("follows", F.lag("last").over(order).eqNullSafe(first)).withColumn("goes_on", F.lead("first").over(order).eqNullSafe(last))
-    return same.select("document", "origin", "shift", F.inline(F.array_compact(F.array(
+    row = Window.partitionBy("document", "origin", "shift", "row")
+    same = same.withColumn("row", F.count_if(~F.col("follows")).over(order)).withColumn("row_words", F.sum(last - first).over(row))
+    return same.where(F.col("row_words") >= min_words // 2).select("document", "origin", "shift", F.inline(F.array_compact(F.array(
         side(0, first, last), F.when(~F.col("follows"), side(-1, first - REACH, first)), F.when(~F.col("goes_on"), side(1, last, last + REACH))))))
 
 
@@ -155,10 +159,8 @@ def excerpts(spark: SparkSession, docs: DataFrame, places: DataFrame) -> DataFra
         low = F.greatest(place["low"], F.lit(0))
         return F.concat_ws(" ", F.slice("words", low + 1, F.greatest(place["high"] - low, F.lit(0))))
 
-    found = words.select("document", F.inline(F.transform("places", lambda place: F.struct(
+    return words.select("document", F.inline(F.transform("places", lambda place: F.struct(
         place["low"].alias("low"), place["high"].alias("high"), excerpt(place).alias("excerpt")))))
-    # Rows that repeat both id and text give the same excerpts.
-    return found.dropDuplicates(["document", "low", "high"])
 
 
 def merged(ranges: DataFrame, *by: str) -> DataFrame:
@@ -172,7 +174,7 @@ def merged(ranges: DataFrame, *by: str) -> DataFrame:
 def repeated_runs(spark: SparkSession, docs: DataFrame, min_words: int) -> DataFrame:
     """The runs of at least ``min_words`` repeated words: document, low, high (not included) and words.
 
-    Only hashes and places of chunks are counted and matched. Text is then read
+    Rows that repeat both id and text should be given once. Only hashes and places of chunks are counted and matched. Text is then read
     from the documents that hold a repeated chunk or its first occurrence, that
     of the smallest doc_id. A chunk found in a large share of all documents is
     counted before it is shuffled, and its comparison is a join with one row,
@@ -181,7 +183,7 @@ def repeated_runs(spark: SparkSession, docs: DataFrame, min_words: int) -> DataF
     found = stage_to_folder(spark, chunks(docs, min_words), "chunks")
     counts = found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
     bitmap = stage_to_folder(spark, repeated_map(counts), "repeated-map")
-    places = stage_to_folder(spark, places_to_compare(may_repeat(found, bitmap)), "places")
+    places = stage_to_folder(spark, places_to_compare(may_repeat(found, bitmap), min_words), "places")
     there = places.select(F.col("origin").alias("document"), (F.col("low") - F.col("shift")).alias("low"), (F.col("high") - F.col("shift")).alias("high"))
     texts = stage_to_folder(spark, excerpts(spark, docs, places.select("document", "low", "high").unionByName(there)), "excerpts")
     first = texts.select(F.col("document").alias("origin"), F.col("low").alias("_low"), F.col("high").alias("_high"), F.col("excerpt").alias("original"))
@@ -198,8 +200,8 @@ def repeated_runs(spark: SparkSession, docs: DataFrame, min_words: int) -> DataF
     return merged(ranges, "document").withColumn("words", (F.col("high") - F.col("low")).cast("long"))
 
 
-def later_copies(docs: DataFrame, min_words: int) -> DataFrame:
-    """The documents whose whole text stands in a document with a smaller doc_id: document and words.
+def copied_documents(docs: DataFrame, min_words: int) -> DataFrame:
+    """The documents whose whole text occurs again: document, words and later, false for the one with the smallest doc_id.
 
     Texts are compared by 256-bit digests, so only these are shuffled.
     """
@@ -207,7 +209,7 @@ def later_copies(docs: DataFrame, min_words: int) -> DataFrame:
         document_key().alias("document"), F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("digest"),
         F.size(bare_words(F.col("text"))).cast("long").alias("words")).where(F.col("words") >= min_words)
     firsts = texts.groupBy("digest").agg(F.min("document").alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return texts.join(firsts, "digest").where(F.col("document") != F.col("origin")).select("document", "words").distinct()
+    return texts.join(firsts, "digest").select("document", "words", (F.col("document") != F.col("origin")).alias("later")).distinct()
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -218,9 +220,11 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: i
     one ends up empty. Null and empty texts stay as they are. Rows that repeat
     both id and text count as one document and stay alike.
     """
-    copies = stage_to_folder(spark, later_copies(docs, min_words), "later-copies")
-    unsure, others = split_by_documents(spark, docs.select("doc_id", "text"), copies)
-    others = others.unionByName(unsure.join(copies, F.col("_document") == F.col("document"), "left_anti").drop("_document"))
+    copied = stage_to_folder(spark, copied_documents(docs, min_words), "copied-documents")
+    copies = copied.where("later").drop("later")
+    unsure, others = split_by_documents(spark, docs.select("doc_id", "text"), copied)
+    firsts = unsure.join(copies, F.col("_document") == F.col("document"), "left_anti").dropDuplicates(["_document"]).drop("_document")
+    others = others.unionByName(firsts)
     runs = repeated_runs(spark, others, min_words)
     gap = F.col("low") - F.coalesce(F.lag("high").over(Window.partitionBy("document").orderBy("low")), F.lit(0))
     runs = runs.withColumn("gap", gap).groupBy("document").agg(
