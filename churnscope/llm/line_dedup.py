@@ -216,7 +216,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: i
 
     All columns and rows stay. Every passage keeps its occurrence in the
     document with the smallest doc_id. A document that is a copy of an earlier
-    one ends up empty. Null and empty texts stay as they are. Rows that repeat
+    one ends up empty. A passage of fewer than about 30 words may hold no whole
+    chunk and then stays. Null and empty texts stay as they are. Rows that repeat
     both id and text count as one document and stay alike.
     """
     copied = stage_to_folder(spark, copied_documents(docs, min_words), "copied-documents")
