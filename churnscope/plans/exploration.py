@@ -69,17 +69,17 @@ def province_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return geography.province_active_accounts(parsed, churn.retained_logins(churn.login_churn_flags(parsed)))
 
 
-def exploration_results(parsed: DataFrame, flags: DataFrame | None = None) -> dict[str, DataFrame]:
+def exploration_results(parsed: DataFrame, flags: DataFrame | None = None, sets: DataFrame | None = None) -> dict[str, DataFrame]:
     """Every exploration result over parsed events that keep their raw text.
 
-    ``flags`` may carry already computed churn flags of the same events.
+    ``flags`` and ``sets`` may carry already computed churn flags and field sets of the same events.
     """
-    events = parsed.select(*LINE_COLUMNS)
     flags = churn.login_churn_flags(parsed) if flags is None else flags
+    sets = profiling.field_sets(parsed.select(*LINE_COLUMNS)) if sets is None else sets
     return {
         "log_types": profiling.log_types(parsed),
-        "file_profile": profiling.file_profile(events),
-        "complete_columns_by_type": profiling.complete_columns_by_type(events),
+        "file_profile": profiling.filled_by_file(sets),
+        "complete_columns_by_type": profiling.complete_by_type(sets),
         "monthly_churn_dense": churn.monthly_churn_dense(flags),
         "plan_signup_share": plan_mix.plan_signup_share(parsed),
         "plan_change_mean_days": plan_mix.plan_change_mean_days(parsed),
@@ -92,14 +92,17 @@ def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
     """Profile the log and run the exploration analyses, saving each result as a table.
 
     The lines are read and parsed once into a staging events table;
-    the churn flags are saved once as a table;
-    every result is computed from these, and the events staging table, made
-    by this run, is dropped at the end.
+    the churn flags are saved once as a table, and the sets of fields that
+    events carry are counted once. Every result is computed from these. The
+    staging tables of events and field sets, made by this run, are dropped at the end.
     """
     store = TableStore.fresh(spark, "exploration")
     every = store.stage("events", parse_lines(inputs.lines(spark, folder)))
     parsed = every.where(F.col("problem").isNull())
-    flags = store.replace("login_churn_flags", churn.login_churn_flags(parsed))
-    store.replace_many(exploration_results(parsed, flags))
-    store.drop("events" + STAGING_SUFFIX)
+    shared = store.stage_many({"login_churn_flags": churn.login_churn_flags(parsed),
+                               "field_sets": profiling.field_sets(parsed.select(*LINE_COLUMNS))})
+    store.publish(["login_churn_flags"])
+    store.replace_many(exploration_results(parsed, store.read("login_churn_flags"), shared["field_sets"]))
+    for name in ("events", "field_sets"):
+        store.drop(name + STAGING_SUFFIX)
     return store.row_counts(EXPLORATION_RESULTS, label="result")

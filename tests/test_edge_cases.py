@@ -185,3 +185,14 @@ def test_logins_without_an_account_follow_each_other(spark):
     login = bronze.login(parsed_events(lines))
     assert rows(churn.churn_event(login)) == [(None, ts("2019-01-05 00:00"))]
     assert (None, ts("2019-01-01 00:00"), ts("2019-01-05 00:00"), 345600) in rows(churn.next_login(login))
+
+
+def test_profiles_count_fields_from_few_sets(spark):
+    # Lines made up for the test; each field would otherwise be counted in every event.
+    texts = ['{"log_type":"A","x":1}'] * 50 + ['{"log_type":"A","x":null,"y":2}'] * 30 + ['{"x":3,"x":null}', "not json"]
+    lines = make_lines(spark, {"f": texts})
+    sets = profiling.field_sets(lines)
+    assert sorted(r.events for r in sets.collect()) == [1, 30, 50]
+    assert [r[1:] for r in rows(profiling.filled_by_file(sets))] == [("log_type", 80), ("x", 51), ("y", 30)]
+    assert rows(profiling.complete_by_type(sets)) == rows(profiling.complete_columns_by_type(lines))
+    assert ("A", "log_type") in rows(profiling.complete_by_type(sets))
