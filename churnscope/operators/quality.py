@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from churnscope.functions.timefmt import (
     DATE_PREFIX, add_days, exploration_month, hours_floored, utc_time, wall_time, warehouse_month)
-from churnscope.sources.events import EVENT_TYPES, is_blank, line_problem
+from churnscope.sources.events import EVENT_TYPES, checked_lines, is_blank, line_problem
 
 # Text, ", ", text, ", ", two capitals, a space, letter digit letter, a space, digit letter digit.
 ADDRESS_PATTERN = r"^.+, .+, [A-Z]{2} [A-Za-z][0-9][A-Za-z] [0-9][A-Za-z][0-9]$"
@@ -37,11 +37,12 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
 
 def file_listing_check(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """Per file in the listing or the lines: lines, events and event-time range."""
-    ok = line_problem("raw").isNull()
-    utc = F.when(ok, utc_time(F.from_json("raw", "date string")["date"]))
-    per_file = lines.groupBy(F.col("source_file").alias("file_name")).agg(
-        F.count("*").alias("lines"), F.count_if(ok).alias("events"),
-        F.min(utc).alias("first_event"), F.max(utc).alias("last_event"))
+    ok = F.col("problem").isNull()
+    checked = checked_lines(lines, "log_type: string, date: string").select(
+        F.col("source_file").alias("file_name"), ok.alias("ok"), F.when(ok, utc_time(F.col("fields.date"))).alias("utc"))
+    per_file = checked.groupBy("file_name").agg(
+        F.count("*").alias("lines"), F.count_if("ok").alias("events"),
+        F.min("utc").alias("first_event"), F.max("utc").alias("last_event"))
     return (listing.join(per_file, "file_name", "full")
             .select("file_name", "kind", "landed_at",
                     F.coalesce("lines", F.lit(0)).alias("lines"),

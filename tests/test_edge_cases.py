@@ -196,3 +196,13 @@ def test_profiles_count_fields_from_few_sets(spark):
     assert [r[1:] for r in rows(profiling.filled_by_file(sets))] == [("log_type", 80), ("x", 51), ("y", 30)]
     assert rows(profiling.complete_by_type(sets)) == rows(profiling.complete_columns_by_type(lines))
     assert ("A", "log_type") in rows(profiling.complete_by_type(sets))
+
+
+def parses(df, name="from_json("):
+    """How often the plan of ``df`` parses a line."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count(name)
+
+
+def test_the_listing_check_parses_lines_once(spark):
+    listing = spark.createDataFrame([("f", "k", None)], "file_name string, kind string, landed_at timestamp_ntz")
+    assert parses(quality.file_listing_check(make_lines(spark, {"f": ["{}"]}), listing)) == 1
