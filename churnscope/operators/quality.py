@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from churnscope.functions.timefmt import (
     DATE_PREFIX, add_days, exploration_month, hours_floored, utc_time, wall_time, warehouse_month)
-from churnscope.sources.events import EVENT_TYPES, checked_lines, is_blank, line_problem
+from churnscope.sources.events import EVENT_TYPES, checked_lines, is_blank
 
 # Text, ", ", text, ", ", two capitals, a space, letter digit letter, a space, digit letter digit.
 ADDRESS_PATTERN = r"^.+, .+, [A-Z]{2} [A-Za-z][0-9][A-Za-z] [0-9][A-Za-z][0-9]$"
@@ -16,8 +16,7 @@ ADDRESS_PATTERN = r"^.+, .+, [A-Z]{2} [A-Za-z][0-9][A-Za-z] [0-9][A-Za-z][0-9]$"
 
 def line_validation(lines: DataFrame) -> DataFrame:
     """Every unusable or suspect line with the first reason that applies."""
-    f = F.from_json("raw", "log_type string, date string, account string")
-    checked = lines.select("source_file", "line_no", line_problem("raw").alias("problem"), f.alias("f"))
+    checked = checked_lines(lines, "log_type: string, date: string, account: string").withColumnRenamed("fields", "f")
     reason = (F.when(F.col("problem").isNotNull(), F.col("problem"))
               .when(F.col("f.log_type").isNull(), F.lit("no_log_type"))
               .when(~F.col("f.log_type").isin(*EVENT_TYPES), F.lit("unknown_log_type"))

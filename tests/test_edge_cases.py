@@ -206,3 +206,7 @@ def parses(df, name="from_json("):
 def test_the_listing_check_parses_lines_once(spark):
     listing = spark.createDataFrame([("f", "k", None)], "file_name string, kind string, landed_at timestamp_ntz")
     assert parses(quality.file_listing_check(make_lines(spark, {"f": ["{}"]}), listing)) == 1
+
+
+def test_line_validation_parses_lines_once(spark):
+    assert parses(quality.line_validation(make_lines(spark, {"f": ["{}"]}))) == 1
