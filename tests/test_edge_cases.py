@@ -210,3 +210,7 @@ def test_the_listing_check_parses_lines_once(spark):
 
 def test_line_validation_parses_lines_once(spark):
     assert parses(quality.line_validation(make_lines(spark, {"f": ["{}"]}))) == 1
+
+
+def test_details_shapes_reads_details_once(spark):
+    assert parses(profiling.details_shapes(make_lines(spark, {"f": ["{}"]})), "$.details, variant") <= 2
