@@ -213,7 +213,7 @@ def test_line_validation_parses_lines_once(spark):
 
 
 def test_details_shapes_reads_details_once(spark):
-    assert parses(profiling.details_shapes(make_lines(spark, {"f": ["{}"]})), "$.details, variant") <= 2
+    assert parses(profiling.details_shapes(make_lines(spark, {"f": ["{}"]})), "parseJson(") == 2
 
 
 def test_loading_parses_lines_once(spark):
