@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from churnscope.functions.address import exploration_province, warehouse_province
 from churnscope.functions.timefmt import days_floored, days_truncated, utc_time, wall_time, warehouse_month
 from churnscope.operators import bronze, churn, profiling, quality
+from churnscope.plans import warehouse
+from churnscope.plans.tables import TableStore
 from churnscope.plans.warehouse import write_events_by_type
 from churnscope.session import new_work_location
 from churnscope.sources.events import ingest, line_problem, parse_lines, quarantine
@@ -219,3 +221,21 @@ def test_details_shapes_reads_details_once(spark):
 def test_loading_parses_lines_once(spark):
     lines = make_lines(spark, {"f": ["{}"]})
     assert parses(ingest(lines)) == parses(quarantine(lines)) == 1
+
+
+def parses_when_written(monkeypatch, method):
+    """A list that gets, for each table written by this method of the store, how often its plan parses a line."""
+    found, write = [], getattr(TableStore, method)
+
+    def noting(store, name, df, *rest):
+        found.append(parses(df))
+        return write(store, name, df, *rest)
+
+    monkeypatch.setattr(TableStore, method, noting)
+    return found
+
+
+def test_the_deduplicated_log_is_made_from_events_parsed_before(spark, sf_small, monkeypatch):
+    found = parses_when_written(monkeypatch, "replace_partitioned")
+    warehouse.deduplicated_log(spark, sf_small)
+    assert found == [0]
