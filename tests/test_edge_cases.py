@@ -239,3 +239,9 @@ def test_the_deduplicated_log_is_made_from_events_parsed_before(spark, sf_small,
     found = parses_when_written(monkeypatch, "replace_partitioned")
     warehouse.deduplicated_log(spark, sf_small)
     assert found == [0]
+
+
+def test_both_tables_of_a_load_are_made_from_lines_parsed_before(spark, sf_small, monkeypatch):
+    found = parses_when_written(monkeypatch, "stage")
+    warehouse.log_ingest(spark, sf_small)
+    assert found == [0, 0]
