@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from churnscope.functions.address import exploration_province, warehouse_province
 from churnscope.functions.timefmt import days_floored, days_truncated, utc_time, wall_time, warehouse_month
 from churnscope.operators import bronze, churn, profiling, quality
-from churnscope.plans import warehouse
+from churnscope.plans import reports, warehouse
 from churnscope.plans.tables import TableStore
 from churnscope.plans.warehouse import write_events_by_type
 from churnscope.session import new_work_location
@@ -245,3 +245,7 @@ def test_both_tables_of_a_load_are_made_from_lines_parsed_before(spark, sf_small
     found = parses_when_written(monkeypatch, "stage")
     warehouse.log_ingest(spark, sf_small)
     assert found == [0, 0]
+
+
+def test_incomplete_columns_are_dropped_from_events_parsed_before(spark, sf_small):
+    assert parses(reports.drop_incomplete_columns(spark, sf_small)) == 0
