@@ -1,5 +1,6 @@
 """Odd lines and field forms. Every line here is made up for the test."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnscope.functions.address import exploration_province, warehouse_province
@@ -223,6 +224,13 @@ def test_loading_parses_lines_once(spark):
     assert parses(ingest(lines)) == parses(quarantine(lines)) == 1
 
 
+@pytest.fixture
+def small_log(tmp_path):
+    """A landing folder of one file with an event and a line that is none."""
+    (tmp_path / "f.jsonl").write_text('{"log_type":"LOGIN","date":"2019-01-01T00:00:00Z","account":"1"}\n[1]\n')
+    return str(tmp_path)
+
+
 def parses_when_written(monkeypatch, method):
     """A list that gets, for each table written by this method of the store, how often its plan parses a line."""
     found, write = [], getattr(TableStore, method)
@@ -235,17 +243,17 @@ def parses_when_written(monkeypatch, method):
     return found
 
 
-def test_the_deduplicated_log_is_made_from_events_parsed_before(spark, sf_small, monkeypatch):
+def test_the_deduplicated_log_is_made_from_events_parsed_before(spark, small_log, monkeypatch):
     found = parses_when_written(monkeypatch, "replace_partitioned")
-    warehouse.deduplicated_log(spark, sf_small)
+    warehouse.deduplicated_log(spark, small_log)
     assert found == [0]
 
 
-def test_both_tables_of_a_load_are_made_from_lines_parsed_before(spark, sf_small, monkeypatch):
+def test_both_tables_of_a_load_are_made_from_lines_parsed_before(spark, small_log, monkeypatch):
     found = parses_when_written(monkeypatch, "stage")
-    warehouse.log_ingest(spark, sf_small)
+    warehouse.log_ingest(spark, small_log)
     assert found == [0, 0]
 
 
-def test_incomplete_columns_are_dropped_from_events_parsed_before(spark, sf_small):
-    assert parses(reports.drop_incomplete_columns(spark, sf_small)) == 0
+def test_incomplete_columns_are_dropped_from_events_parsed_before(spark, small_log):
+    assert parses(reports.drop_incomplete_columns(spark, small_log)) == 0
