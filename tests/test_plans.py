@@ -48,3 +48,8 @@ def test_staged_scans_hold_only_what_the_report_uses(spark, sf_small):
     assert schemas and all("raw" not in s and "details" not in s for s in schemas)
     partition_filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters:")]
     assert partition_filters and all("= LOGIN)" in line for line in partition_filters)
+
+
+def test_plan_mix_joins_no_logins(spark, sf_small):
+    plan = _plan(reports.plan_mix_monthly(spark, sf_small))
+    assert "Join" not in plan

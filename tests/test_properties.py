@@ -235,3 +235,15 @@ def test_time_readings_match_plain_python(spark):
     df = spark.createDataFrame([(t,) for t in texts], "d string")
     got = {(r[0], r[1], r[2]) for r in df.select("d", wall_time("d"), utc_time("d")).collect()}
     assert got == set(expected)
+
+
+def test_plan_mix_tells_plans_of_one_day_apart(spark):
+    signup = spark.createDataFrame([("a", "2019-01-30 10:00:00", "X")], "account string, date string, plan string")
+    change = spark.createDataFrame([("a", "2019-01-31 12:00:00", "Y"), ("a", "2019-01-31 13:00:00", "Z")],
+                                   "account string, date string, details_to string").withColumn("details_change_date", F.lit(None).cast("timestamp_ntz"))
+    # No login falls under Y. The last one is in the warehouse's February.
+    login = spark.createDataFrame([("a", "2019-01-30 09:59:59"), ("a", "2019-01-31 11:59:59"), ("a", "2019-01-31 13:00:00"),
+                                   ("a", "2019-01-31 19:00:00"), (None, "2019-01-31 11:00:00"), ("a", None)], "account string, date string")
+    login, signup, change = (df.withColumn("date", F.col("date").cast("timestamp_ntz")) for df in (login, signup, change))
+    got = {(r.month.month, r.plan): r.accounts for r in plan_mix.plan_mix_monthly(login, signup, change).collect()}
+    assert got == {(1, None): 1, (1, "X"): 1, (1, "Z"): 1, (2, "Z"): 1}
