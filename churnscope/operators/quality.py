@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.functions.evaluation import computed_once
 from churnscope.functions.timefmt import (
     DATE_PREFIX, add_days, exploration_month, hours_floored, utc_time, wall_time, warehouse_month)
 from churnscope.sources.events import EVENT_TYPES, checked_lines, is_blank
@@ -51,7 +52,8 @@ def file_listing_check(lines: DataFrame, listing: DataFrame) -> DataFrame:
 
 def late_lines(parsed: DataFrame, listing: DataFrame, threshold_days: int = 7) -> DataFrame:
     """Events whose file landed more than ``threshold_days`` after the event (UTC)."""
-    events = parsed.where(F.col("utc").isNotNull()).select("source_file", "line_no", "log_type", "utc")
+    # The filters and the lateness all ask for the time, which is costly to read from text.
+    events = computed_once(parsed.select("source_file", "line_no", "log_type", F.col("utc").alias("read")), utc=F.col("read"))
     files = listing.select(F.col("file_name").alias("source_file"), "landed_at")
     return (events.join(files, "source_file")
             .where(F.col("landed_at") > add_days("utc", threshold_days))

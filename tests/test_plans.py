@@ -53,3 +53,10 @@ def test_staged_scans_hold_only_what_the_report_uses(spark, sf_small):
 def test_plan_mix_joins_no_logins(spark, sf_small):
     plan = _plan(reports.plan_mix_monthly(spark, sf_small))
     assert "Join" not in plan
+
+
+def test_late_lines_reads_each_time_once(spark, sf_small):
+    plan = _plan(reports.late_lines(spark, sf_small))
+    operators = plan[plan.index("\n(1) "):]
+    # One reading for each of the two line tables at most.
+    assert 1 <= operators.count("as timestamp_ntz)") <= 2
