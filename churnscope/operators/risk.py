@@ -68,11 +68,14 @@ def churn_risk_scores(login: DataFrame, signup: DataFrame, gap_days: int = 30,
     train_at = add_days(score_at, -gap_days)
     train = (features_as_of(login, signup, train_at, lookback_days)
              .join(silent_after(login, train_at, gap_days), "account", "left")
-             .withColumn("label", F.col("returned").isNull().cast("double")))
+             .withColumn("label", F.col("returned").isNull().cast("double"))
+             # Fitting reads the features several times.
+             .persist())
     model = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]).fit(train)
+    train.unpersist()
     scored = model.transform(features_as_of(login, signup, score_at, lookback_days))
     return scored.select("account", vector_to_array("probability")[1].alias("risk"))

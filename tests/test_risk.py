@@ -26,3 +26,19 @@ def test_risk_separates_churners(spark, data_dir):
     assert all(0.0 <= r.risk <= 1.0 for r in truth)
     assert scores.select("account").distinct().count() == scores.count()
     assert _auc([(r.risk, r.churned) for r in truth]) >= 0.65
+
+
+def test_fitting_reads_the_log_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    login = spark.createDataFrame([(f"a{n}", day) for n in range(20) for day in range(0, 100 + 5 * n, 7)], "account string, day int").select(
+        "account", F.timestamp_add("DAY", F.col("day"), F.lit("2019-01-01").cast("timestamp_ntz")).alias("date"))
+    signup = login.groupBy("account").agg(F.min("date").alias("date")).mapInArrow(counted, "account string, date timestamp_ntz")
+    scores = risk.churn_risk_scores(login, signup)
+    assert read.value == 20
+    assert scores.count() > 0
