@@ -3,8 +3,11 @@
 import contextlib
 import io
 
-from churnscope.operators import bronze, churn, geography
+from pyspark.sql import functions as F
+
+from churnscope.operators import bronze, churn, geography, plan_mix, quality
 from churnscope.plans import inputs, reports
+from tests.helpers import make_lines, parsed_events
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -50,13 +53,20 @@ def test_staged_scans_hold_only_what_the_report_uses(spark, sf_small):
     assert partition_filters and all("= LOGIN)" in line for line in partition_filters)
 
 
-def test_plan_mix_joins_no_logins(spark, sf_small):
-    plan = _plan(reports.plan_mix_monthly(spark, sf_small))
+def _small_log(spark):
+    return make_lines(spark, {"a.jsonl": ['{"log_type":"SIGN_UP","date":"2019-01-01T00:00:00Z","account":"a","plan":"BASIC"}',
+                                          '{"log_type":"LOGIN","date":"2019-01-02T00:00:00Z","account":"a"}']})
+
+
+def test_plan_mix_joins_no_logins(spark):
+    parsed = parsed_events(_small_log(spark))
+    plan = _plan(plan_mix.plan_mix_monthly(bronze.login(parsed), bronze.signup(parsed), bronze.plan_change(parsed)))
     assert "Join" not in plan
 
 
-def test_late_lines_reads_each_time_once(spark, sf_small):
-    plan = _plan(reports.late_lines(spark, sf_small))
-    operators = plan[plan.index("\n(1) "):]
-    # One reading for each of the two line tables at most.
-    assert 1 <= operators.count("as timestamp_ntz)") <= 2
+def test_late_lines_reads_each_time_once(spark):
+    listing = spark.createDataFrame([("a.jsonl", "2019-02-01")], "file_name string, landed_at string")
+    listing = listing.withColumn("landed_at", F.to_timestamp_ntz("landed_at"))
+    plan = _plan(quality.late_lines(parsed_events(_small_log(spark)), listing))
+    # One for the offset from UTC, one for the threshold.
+    assert plan[plan.index("\n(1) "):].count("timestampadd") == 2
